@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, dimensions, marts
+from tillroll.config import DEFAULTS
+from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries
+from tillroll.session import materialize
 from tillroll.sources.tables import read_table
 
 
@@ -88,3 +90,230 @@ def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.country_performance(staged_lines(spark, tables_dir))
+
+
+# Summaries ----------------------------------------------------------------
+
+
+def cohort_summary(spark: SparkSession, tables_dir: str, month: int = 3) -> DataFrame:
+    return summaries.cohort_summary(cohort_retention(spark, tables_dir), month)
+
+
+def rfm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.rfm_summary(customer_rfm(spark, tables_dir))
+
+
+def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.segment_counts(customer_rfm(spark, tables_dir))
+
+
+def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.risk_summary(revenue_at_risk(spark, tables_dir))
+
+
+def revenue_concentration(spark: SparkSession, tables_dir: str, cuts=(0.01, 0.10)) -> DataFrame:
+    return summaries.revenue_concentration(customer_orders(spark, tables_dir), tuple(cuts))
+
+
+def market_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = staged_lines(spark, tables_dir)
+    return summaries.market_leaders(marts.product_performance(lines), marts.country_performance(lines))
+
+
+def home_market_share(spark: SparkSession, tables_dir: str, home: str = DEFAULTS.home_country) -> DataFrame:
+    return summaries.home_market_share(country_performance(spark, tables_dir), home)
+
+
+def guest_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.guest_revenue(staged_lines(spark, tables_dir))
+
+
+# Reports ------------------------------------------------------------------
+
+
+def retention_matrix(
+    spark: SparkSession, tables_dir: str, metric: str = "retention_rate", horizon: int = 12
+) -> DataFrame:
+    return reports.retention_matrix(cohort_retention(spark, tables_dir), metric, horizon)
+
+
+def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.retention_curve(cohort_retention(spark, tables_dir))
+
+
+def segment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.segment_revenue(customer_rfm(spark, tables_dir))
+
+
+def pareto_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.pareto_curve(customer_orders(spark, tables_dir))
+
+
+def risk_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.risk_by_tier(revenue_at_risk(spark, tables_dir))
+
+
+def winback_list(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    return reports.winback_list(marts.revenue_at_risk(lines), marts.customer_rfm(lines), k)
+
+
+def top_products(spark: SparkSession, tables_dir: str, k: int = 15, exclude=None) -> DataFrame:
+    codes = read_table(spark, tables_dir, "admin_codes") if exclude is None else list(exclude)
+    return reports.top_products(product_performance(spark, tables_dir), codes, k)
+
+
+def cancellation_hotspots(
+    spark: SparkSession, tables_dir: str, rate: float = 20, revenue: float = 10000, k: int = 10
+) -> DataFrame:
+    return reports.cancellation_hotspots(product_performance(spark, tables_dir), rate, revenue, k)
+
+
+def export_markets(spark: SparkSession, tables_dir: str, home: str = DEFAULTS.home_country) -> DataFrame:
+    return reports.export_markets(country_performance(spark, tables_dir), home)
+
+
+def repeat_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.repeat_revenue_split(customer_orders(spark, tables_dir))
+
+
+def campaign_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    playbook = read_table(spark, tables_dir, "campaign_playbook")
+    return reports.campaign_audiences(customer_rfm(spark, tables_dir), playbook)
+
+
+def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    return reports.impact_scenarios(
+        marts.revenue_at_risk(lines),
+        marts.customer_rfm(lines),
+        marts.customer_orders(lines),
+        marts.executive_kpis(lines),
+        marts.product_performance(lines),
+        marts.country_performance(lines),
+    )
+
+
+def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    return reports.executive_summary(
+        marts.executive_kpis(lines),
+        summaries.risk_summary(marts.revenue_at_risk(lines)),
+        summaries.cohort_summary(marts.cohort_retention(lines)),
+        marts.monthly_revenue(lines),
+    )
+
+
+def segment_shifts(spark: SparkSession, tables_dir: str, before=None, after=None) -> DataFrame:
+    return reports.segment_shifts(materialize(staged_lines(spark, tables_dir)), before, after)
+
+
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    rfm = marts.customer_rfm(lines)
+    playbook = read_table(spark, tables_dir, "campaign_playbook")
+    return reports.customer_360(
+        dimensions.dim_customer(lines),
+        marts.customer_orders(lines),
+        rfm,
+        marts.revenue_at_risk(lines),
+        reports.campaign_audiences(rfm, playbook),
+    )
+
+
+# Profiling ----------------------------------------------------------------
+
+
+def profile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_raw(retail_lines(spark, tables_dir))
+
+
+def profile_top_values(spark: SparkSession, tables_dir: str, column: str = "country", k: int = 15) -> DataFrame:
+    return profiling.top_values(retail_lines(spark, tables_dir), column, k)
+
+
+def profile_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_cardinality_approx(retail_lines(spark, tables_dir))
+
+
+def profile_outliers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_outliers_approx(retail_lines(spark, tables_dir))
+
+
+def monthly_active_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.monthly_active_customers_approx(staged_lines(spark, tables_dir))
+
+
+# Quality checks -------------------------------------------------------------
+
+
+def _built_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Staging, dimensions and the eight marts under defaults, keyed by table name."""
+    raw = retail_lines(spark, tables_dir)
+    lines = materialize(cleaning.clean_transactions(raw))
+    return {
+        "raw": raw,
+        "stg_transactions": lines,
+        "dim_date": dimensions.dim_date(spark, lines=lines),
+        "dim_customer": dimensions.dim_customer(lines),
+        "mart_executive_kpis": marts.executive_kpis(lines),
+        "mart_monthly_revenue": marts.monthly_revenue(lines),
+        "mart_customer_orders": marts.customer_orders(lines),
+        "mart_cohort_retention": marts.cohort_retention(lines),
+        "mart_customer_rfm": marts.customer_rfm(lines),
+        "mart_revenue_at_risk": marts.revenue_at_risk(lines),
+        "mart_product_performance": marts.product_performance(lines),
+        "mart_country_performance": marts.country_performance(lines),
+    }
+
+
+def check_row_counts(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    return quality.check_row_counts(_built_tables(spark, tables_dir), expected)
+
+
+def check_distinct_counts(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    return quality.check_distinct_counts(lines, marts.cohort_retention(lines), expected)
+
+
+def check_flag_volumes(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    return quality.check_flag_volumes(staged_lines(spark, tables_dir), expected)
+
+
+def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    return quality.check_invariants(lines, marts.cohort_retention(lines))
+
+
+def check_date_range(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    return quality.check_date_range(staged_lines(spark, tables_dir), expected)
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    built = _built_tables(spark, tables_dir)
+    return quality.check_constraints(
+        {
+            "stg_transactions": built["stg_transactions"],
+            "dim_date": built["dim_date"],
+            "dim_customer": built["dim_customer"],
+            "customer_orders": built["mart_customer_orders"],
+            "customer_rfm": built["mart_customer_rfm"],
+            "revenue_at_risk": built["mart_revenue_at_risk"],
+            "monthly_revenue": built["mart_monthly_revenue"],
+            "cohort_retention": built["mart_cohort_retention"],
+            "product_performance": built["mart_product_performance"],
+            "country_performance": built["mart_country_performance"],
+            "executive_kpis": built["mart_executive_kpis"],
+        }
+    )
+
+
+def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = materialize(staged_lines(spark, tables_dir))
+    return quality.reconcile_marts(
+        marts.customer_orders(lines), marts.customer_rfm(lines), marts.revenue_at_risk(lines), marts.executive_kpis(lines)
+    )
+
+
+def quality_report(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    return quality.quality_report(_built_tables(spark, tables_dir), expected)

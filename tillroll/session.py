@@ -8,6 +8,7 @@ no checkpoint folder is configured it raises and asks for one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,17 @@ class CheckpointDirMissing(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the session."""
+    """The shared checkpoint folder configured for the session.
+
+    In local mode (one machine, as in tests) an unset folder is replaced by a
+    fresh scratch folder; on a cluster it must be configured.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if not root:
         raise CheckpointDirMissing(
             f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
