@@ -8,12 +8,17 @@ arguments expose the parameters of the underlying operator.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULTS
 from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries
+from tillroll.plans import warehouse
 from tillroll.session import materialize
-from tillroll.sources.tables import read_table
+from tillroll.sources import csv_exports, extracts, sinks, staged_csv
+from tillroll.sources.tables import read_table, table_path
+from tillroll.streaming import feed
 
 
 def retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,3 +322,164 @@ def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
     return quality.quality_report(_built_tables(spark, tables_dir), expected)
+
+
+# Sources ----------------------------------------------------------------------
+
+
+def _job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """A fresh output folder for one run of a writing job over ``tables_dir``."""
+    return f"{warehouse.default_warehouse_dir(spark, tables_dir)}/{job}/{uuid.uuid4().hex[:12]}"
+
+
+def ingest_csv_exports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the landed CSV exports; write typed rows, quarantine and rejected files."""
+    out = out_dir or _job_dir(spark, tables_dir, "ingest_csv_exports")
+    ingest = csv_exports.parse_csv_exports(read_table(spark, tables_dir, "csv_landing"))
+    sinks.write_table(ingest.rows, f"{out}/csv_lines", stamp=False)
+    sinks.write_table(ingest.quarantine, f"{out}/csv_quarantine", stamp=False)
+    sinks.write_table(ingest.rejected_files, f"{out}/csv_rejected_files", stamp=False)
+    return spark.read.parquet(f"{out}/csv_lines")
+
+
+def _csv_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_exports.parse_csv_exports(read_table(spark, tables_dir, "csv_landing")).rows
+
+
+def stacked_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly extracts, the daily feed and the parsed CSV exports as one raw table."""
+    return extracts.stack_extracts(
+        {
+            "retail_lines": retail_lines(spark, tables_dir),
+            "line_feed": read_table(spark, tables_dir, "line_feed"),
+            "csv_landing": _csv_raw_rows(spark, tables_dir),
+        }
+    )
+
+
+def stack_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "stack_extracts")
+    return sinks.write_table(stacked_extracts(spark, tables_dir), f"{out}/raw_lines", stamp=False)
+
+
+def reload_staged_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the staging lines as headed CSV, then read them back fully typed."""
+    out = out_dir or _job_dir(spark, tables_dir, "reload_staged_lines")
+    all_path, _ = warehouse.write_staged_csv(staged_lines(spark, tables_dir), out)
+    return staged_csv.read_lines_csv(spark, all_path)
+
+
+# Warehouse jobs -----------------------------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str, marts_chosen=None, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    return warehouse.build_warehouse(retail_lines(spark, tables_dir), out, marts_chosen)
+
+
+def run_kpi_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    return warehouse.run_kpi_marts(retail_lines(spark, tables_dir), out)
+
+
+def run_cohort_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    return warehouse.run_cohort_retention(retail_lines(spark, tables_dir), out)
+
+
+def run_rfm_segmentation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    return warehouse.run_rfm_segmentation(retail_lines(spark, tables_dir), out)
+
+
+def run_revenue_at_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    return warehouse.run_revenue_at_risk(retail_lines(spark, tables_dir), out)
+
+
+def run_product_market_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    return warehouse.run_product_market_analysis(retail_lines(spark, tables_dir), out)
+
+
+def validate_warehouse(
+    spark: SparkSession, tables_dir: str, expected=None, out_dir: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Build the warehouse, run the 27 checks and write the validation report.
+
+    Returns the verdict row; with ``raise_on_failure`` a failed check raises
+    after the report is written (the command-line job does this).
+    """
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    warehouse.build_warehouse(retail_lines(spark, tables_dir), out)
+    return warehouse.validate_warehouse(spark, out, expected, raise_on_failure)
+
+
+def export_marts(spark: SparkSession, tables_dir: str, chosen=None, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
+    lines = warehouse.stage_lines(retail_lines(spark, tables_dir), out)
+    warehouse.build_marts(lines, out, chosen)
+    return warehouse.export_marts(spark, out, f"{out}/exports", chosen)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str, root: str | None = None, expected=None) -> DataFrame:
+    """Stack all extracts and run profile, clean, build, validate and export into a new run."""
+    out = root or _job_dir(spark, tables_dir, "refresh")
+    return warehouse.end_to_end_refresh(stacked_extracts(spark, tables_dir), out, expected)
+
+
+def upsert_dim_customer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customer dimension of the extracts, updated with customers of the daily feed."""
+    out = out_dir or _job_dir(spark, tables_dir, "upsert_dim_customer")
+    old = dimensions.dim_customer(staged_lines(spark, tables_dir))
+    new = dimensions.dim_customer(feed.feed_lines(read_table(spark, tables_dir, "line_feed")))
+    return warehouse.write_merged(warehouse.upsert_by_key(old, new, ["customer_id"], keep="new"), f"{out}/dim_customer")
+
+
+def upsert_dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Calendar of the extracts, extended with the days the daily feed covers."""
+    out = out_dir or _job_dir(spark, tables_dir, "upsert_dim_date")
+    old = dimensions.dim_date(spark, lines=staged_lines(spark, tables_dir))
+    new = dimensions.dim_date(spark, lines=feed.feed_lines(read_table(spark, tables_dir, "line_feed")))
+    return warehouse.write_merged(warehouse.upsert_by_key(old, new, ["date_key"], keep="old"), f"{out}/dim_date")
+
+
+# Streams over the daily feed -------------------------------------------------------
+
+
+def _run_feed(spark: SparkSession, tables_dir: str, name: str, marts_kept: list) -> feed.FeedLoader:
+    out = _job_dir(spark, tables_dir, name)
+    loader = feed.FeedLoader(staging=f"{out}/stg_feed_lines", state_root=f"{out}/state", marts=marts_kept)
+    loader.run(feed.feed_stream(spark, table_path(tables_dir, "line_feed")), f"{out}/checkpoint")
+    return loader
+
+
+def feed_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the daily feed into staging once, dropping re-delivered rows."""
+    return _run_feed(spark, tables_dir, "feed_incremental_load", []).lines(spark)
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = feed.monthly_revenue_state(staged_lines(spark, tables_dir))
+    loader = _run_feed(spark, tables_dir, "stream_monthly_revenue", [mart])
+    return mart.current(spark, loader.state_root)
+
+
+def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = feed.daily_sales_state()
+    loader = _run_feed(spark, tables_dir, "stream_daily_sales", [mart])
+    return mart.current(spark, loader.state_root)
+
+
+def stream_executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    mart = feed.executive_kpis_state(staged_lines(spark, tables_dir))
+    loader = _run_feed(spark, tables_dir, "stream_executive_kpis", [mart])
+    return mart.current(spark, loader.state_root)
+
+
+def feed_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-delivery profile of the raw feed, computed as the stream is read."""
+    out = _job_dir(spark, tables_dir, "feed_batch_profile")
+    profiler = feed.BatchProfiler(state=f"{out}/state", profile=f"{out}/profile")
+    profiler.run(feed.feed_stream(spark, table_path(tables_dir, "line_feed")), f"{out}/checkpoint")
+    return profiler.current(spark)

@@ -35,17 +35,49 @@ OTHER_SEGMENT = "Others"
 SEGMENTS = [name for name, _ in SEGMENT_RULES] + [OTHER_SEGMENT]
 
 
+def kpi_invoices(lines: DataFrame) -> DataFrame:
+    """Lines reduced to one row per customer, invoice and cancel flag.
+
+    Every KPI is a function of these sums, so the headline numbers need one
+    shuffle of a table about twenty times smaller than the lines, and a feed
+    can keep them current by merging new invoice rows into the old ones.
+    """
+    return lines.groupBy("customer_id", "invoice_no", "is_canceled").agg(
+        F.sum("line_revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.max("invoice_date").alias("latest"),
+    )
+
+
+def merge_kpi_invoices(invoices: DataFrame) -> DataFrame:
+    """Merge invoice rows of several loads into one row per key."""
+    return invoices.groupBy("customer_id", "invoice_no", "is_canceled").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.max("latest").alias("latest")
+    )
+
+
 def executive_kpis(lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFAULTS) -> DataFrame:
     """The nine headline KPIs in long form: name, value, unit and as-of date."""
-    scoped = up_to(lines, as_of)
-    line_level = scoped.agg(
-        F.coalesce(F.sum(F.when(is_sale(), F.col("line_revenue"))), F.lit(0)).alias("total_revenue"),
-        F.coalesce(F.sum(F.when(is_attributed(), F.col("line_revenue"))), F.lit(0)).alias("attributed_revenue"),
-        F.count_distinct(F.when(is_attributed(), F.col("invoice_no"))).alias("orders"),
-        F.count_if("is_canceled").alias("canceled_lines"),
-        F.count(F.lit(1)).alias("all_lines"),
+    invoices = kpi_invoices(up_to(lines, as_of))
+    day = as_of_frame(lines, as_of) if as_of is not None else None
+    return kpis_from_invoices(invoices, day, settings)
+
+
+def kpis_from_invoices(invoices: DataFrame, as_of: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """KPIs from invoice rows; ``as_of`` is a one-row frame, else the latest invoice day."""
+    sale = ~F.col("is_canceled")
+    attributed_row = sale & F.col("customer_id").isNotNull()
+    line_level = invoices.agg(
+        F.coalesce(F.sum(F.when(sale, F.col("revenue"))), F.lit(0)).alias("total_revenue"),
+        F.coalesce(F.sum(F.when(attributed_row, F.col("revenue"))), F.lit(0)).alias("attributed_revenue"),
+        F.count_distinct(F.when(attributed_row, F.col("invoice_no"))).alias("orders"),
+        F.coalesce(F.sum(F.when(F.col("is_canceled"), F.col("lines"))), F.lit(0)).alias("canceled_lines"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("all_lines"),
+        F.to_date(F.max("latest")).alias("as_of"),
     )
-    per_customer = attributed(scoped).groupBy("customer_id").agg(
+    if as_of is not None:
+        line_level = line_level.drop("as_of").crossJoin(F.broadcast(as_of))
+    per_customer = invoices.where(attributed_row).groupBy("customer_id").agg(
         F.count_distinct("invoice_no").alias("orders")
     )
     customer_level = per_customer.agg(
@@ -53,7 +85,7 @@ def executive_kpis(lines: DataFrame, as_of: AsOf = None, settings: Settings = DE
         F.count_if(F.col("orders") >= 2).alias("repeat_customers"),
         F.count_if(F.col("orders") == 1).alias("one_time_customers"),
     )
-    one_row = line_level.crossJoin(customer_level).crossJoin(F.broadcast(as_of_frame(lines, as_of)))
+    one_row = line_level.crossJoin(customer_level)
     c = F.col
     kpis = [
         ("total_revenue", money(c("total_revenue")), settings.currency),
@@ -75,21 +107,33 @@ def executive_kpis(lines: DataFrame, as_of: AsOf = None, settings: Settings = DE
     return one_row.select(F.inline(rows), F.col("as_of").alias("as_of_date"))
 
 
+def month_invoices(lines: DataFrame) -> DataFrame:
+    """Attributed, dated lines per customer, month and invoice, with their revenue."""
+    return (
+        attributed(lines)
+        .where(F.col("invoice_month").isNotNull())
+        .groupBy("customer_id", "invoice_month", "invoice_no")
+        .agg(F.sum("line_revenue").alias("revenue"))
+    )
+
+
 def customer_months(lines: DataFrame) -> DataFrame:
     """Attributed, dated lines per customer and month: revenue and distinct invoices.
 
-    The building block of the monthly and cohort marts. Distinct invoices are
-    counted in two phases (customer, month, invoice first), so a customer with
-    a large share of all lines is spread over many tasks.
+    The building block of the monthly and cohort marts, counted in two phases
+    (customer, month, invoice first), so a customer with a large share of all
+    lines is spread over many tasks.
     """
-    return (
-        attributed(lines)
-        .where(F.col("invoice_month").isNotNull())
-        .groupBy("customer_id", "invoice_month")
-        .agg(
-            F.sum("line_revenue").alias("revenue"),
-            F.count_distinct("invoice_no").alias("orders"),
-        )
+    return customer_months_from_invoices(month_invoices(lines))
+
+
+def customer_months_from_invoices(invoices: DataFrame) -> DataFrame:
+    """Customer-month totals from (customer, month, invoice) rows, possibly of several loads."""
+    per_invoice = invoices.groupBy("customer_id", "invoice_month", "invoice_no").agg(
+        F.sum("revenue").alias("revenue")
+    )
+    return per_invoice.groupBy("customer_id", "invoice_month").agg(
+        F.sum("revenue").alias("revenue"), F.count("invoice_no").alias("orders")
     )
 
 
