@@ -14,9 +14,20 @@ WHITESPACE_CLASS = (
 )
 
 
+# The same characters as a plain set, for native trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    ``btrim`` with a character set runs natively, without a regular expression.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(col: Column) -> Column:
