@@ -22,6 +22,7 @@ from tillroll.streaming import feed
 
 
 def retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly extracts of raw invoice lines, as they arrive."""
     return read_table(spark, tables_dir, "retail_lines")
 
 
@@ -34,22 +35,35 @@ def staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines renamed to staging names with date, price and customer id typed; no row dropped."""
     return cleaning.conform_raw_lines(retail_lines(spark, tables_dir))
 
 
 def drop_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with exact repeats (equal in all nine columns) removed."""
     return cleaning.drop_duplicate_lines(retail_lines(spark, tables_dir))
 
 
-def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged_lines(spark, tables_dir)
+def clean_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw lines turned into typed, trimmed, flagged staging lines; only exact repeats removed.
 
+    Writes the staging table, the identified subset as CSV and the cleaning
+    summary as JSON, and returns the staging table as written.
+    """
+    out = out_dir or _job_dir(spark, tables_dir, "cleaning")
+    return warehouse.run_cleaning(retail_lines(spark, tables_dir), out)
+
+
+def identified_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Staging lines that carry a customer id, cancellations and returns included.
 
-def identified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.identified_lines(staged_lines(spark, tables_dir))
+    The subset is also written as headed CSV by the cleaning job.
+    """
+    return cleaning.identified_lines(clean_transactions(spark, tables_dir, out_dir))
 
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: rows in, repeats removed, rows out and the count of each defect flag."""
     raw = retail_lines(spark, tables_dir)
     return cleaning.cleaning_summary(raw, cleaning.clean_transactions(raw))
 
@@ -58,42 +72,52 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Calendar dimension, one row per day over the invoice date range (or given bounds)."""
     return dimensions.dim_date(spark, start, end, lines=staged_lines(spark, tables_dir))
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension over every identified customer, canceled lines included."""
     return dimensions.dim_customer(staged_lines(spark, tables_dir))
 
 
 def executive_kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The nine headline KPIs in long form with unit and as-of date."""
     return marts.executive_kpis(staged_lines(spark, tables_dir), as_of)
 
 
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly attributed revenue, orders and active customers, split into new and returning."""
     return marts.monthly_revenue(staged_lines(spark, tables_dir))
 
 
 def customer_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid customer: orders, revenue, first and last order date, repeat flag."""
     return marts.customer_orders(staged_lines(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly acquisition cohorts with customer and revenue retention by month."""
     return marts.cohort_retention(staged_lines(spark, tables_dir))
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Recency, frequency and monetary quintiles and a named segment per valid customer."""
     return marts.customer_rfm(staged_lines(spark, tables_dir), as_of)
 
 
 def revenue_at_risk(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Top-revenue-quartile customers idle for 90 days or more, with tier and recoverable revenue."""
     return marts.revenue_at_risk(staged_lines(spark, tables_dir), as_of)
 
 
 def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock code: description, sales revenue, units and share of lines canceled."""
     return marts.product_performance(staged_lines(spark, tables_dir))
 
 
 def country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: sales revenue with guests, orders and active customers."""
     return marts.country_performance(staged_lines(spark, tables_dir))
 
 
@@ -101,35 +125,43 @@ def country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_summary(spark: SparkSession, tables_dir: str, month: int = 3) -> DataFrame:
+    """One row: cohort cells, cohorts and mean month-3 retention rates."""
     return summaries.cohort_summary(cohort_retention(spark, tables_dir), month)
 
 
 def rfm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: customers, Champions and At Risk counts, mean recency, frequency and value."""
     return summaries.rfm_summary(customer_rfm(spark, tables_dir))
 
 
 def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per RFM segment."""
     return summaries.segment_counts(customer_rfm(spark, tables_dir))
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: customers and revenue at risk, recoverable revenue, customers per tier."""
     return summaries.risk_summary(revenue_at_risk(spark, tables_dir))
 
 
 def revenue_concentration(spark: SparkSession, tables_dir: str, cuts=(0.01, 0.10)) -> DataFrame:
+    """Revenue share of the top 1 % and 10 % of customers by percent rank."""
     return summaries.revenue_concentration(customer_orders(spark, tables_dir), tuple(cuts))
 
 
 def market_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product and country counts with the top product and the top country."""
     lines = staged_lines(spark, tables_dir)
     return summaries.market_leaders(marts.product_performance(lines), marts.country_performance(lines))
 
 
 def home_market_share(spark: SparkSession, tables_dir: str, home: str = DEFAULTS.home_country) -> DataFrame:
+    """The home country's revenue and share of all country revenue."""
     return summaries.home_market_share(country_performance(spark, tables_dir), home)
 
 
 def guest_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and revenue of lines without a customer, canceled lines included."""
     return summaries.guest_revenue(staged_lines(spark, tables_dir))
 
 
@@ -139,31 +171,38 @@ def guest_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_matrix(
     spark: SparkSession, tables_dir: str, metric: str = "retention_rate", horizon: int = 12
 ) -> DataFrame:
+    """Cohort retention as a matrix, one column per month since first purchase."""
     return reports.retention_matrix(cohort_retention(spark, tables_dir), metric, horizon)
 
 
 def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean customer and revenue retention per month since first purchase."""
     return reports.retention_curve(cohort_retention(spark, tables_dir))
 
 
 def segment_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, revenue, revenue share and mean revenue per RFM segment."""
     return reports.segment_revenue(customer_rfm(spark, tables_dir))
 
 
 def pareto_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by descending revenue with running revenue and cumulative shares."""
     return reports.pareto_curve(customer_orders(spark, tables_dir))
 
 
 def risk_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At-risk customers, historical and recoverable revenue per inactivity tier."""
     return reports.risk_by_tier(revenue_at_risk(spark, tables_dir))
 
 
 def winback_list(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The top at-risk customers by historical revenue with their RFM segment."""
     lines = materialize(staged_lines(spark, tables_dir))
     return reports.winback_list(marts.revenue_at_risk(lines), marts.customer_rfm(lines), k)
 
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 15, exclude=None) -> DataFrame:
+    """Best-selling products by revenue without administrative stock codes."""
     codes = read_table(spark, tables_dir, "admin_codes") if exclude is None else list(exclude)
     return reports.top_products(product_performance(spark, tables_dir), codes, k)
 
@@ -171,23 +210,28 @@ def top_products(spark: SparkSession, tables_dir: str, k: int = 15, exclude=None
 def cancellation_hotspots(
     spark: SparkSession, tables_dir: str, rate: float = 20, revenue: float = 10000, k: int = 10
 ) -> DataFrame:
+    """Products above both the cancellation-rate and the revenue threshold, worst first."""
     return reports.cancellation_hotspots(product_performance(spark, tables_dir), rate, revenue, k)
 
 
 def export_markets(spark: SparkSession, tables_dir: str, home: str = DEFAULTS.home_country) -> DataFrame:
+    """Countries other than home with revenue share, orders and customers."""
     return reports.export_markets(country_performance(spark, tables_dir), home)
 
 
 def repeat_revenue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and revenue of repeat versus one-time buyers, with shares."""
     return reports.repeat_revenue_split(customer_orders(spark, tables_dir))
 
 
 def campaign_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer lists per campaign from RFM segments and the campaign playbook."""
     playbook = read_table(spark, tables_dir, "campaign_playbook")
     return reports.campaign_audiences(customer_rfm(spark, tables_dir), playbook)
 
 
 def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five revenue-impact estimates, each a base amount times a low and a high rate."""
     lines = materialize(staged_lines(spark, tables_dir))
     return reports.impact_scenarios(
         marts.revenue_at_risk(lines),
@@ -200,6 +244,7 @@ def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: repeat rate, revenue at risk, month-3 retention, peak and latest activity."""
     lines = materialize(staged_lines(spark, tables_dir))
     return reports.executive_summary(
         marts.executive_kpis(lines),
@@ -210,10 +255,12 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_shifts(spark: SparkSession, tables_dir: str, before=None, after=None) -> DataFrame:
+    """Customers moving between RFM segments from one as-of date to another."""
     return reports.segment_shifts(materialize(staged_lines(spark, tables_dir)), before, after)
 
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per identified customer across every customer-level table."""
     lines = materialize(staged_lines(spark, tables_dir))
     rfm = marts.customer_rfm(lines)
     playbook = read_table(spark, tables_dir, "campaign_playbook")
@@ -229,23 +276,35 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Profiling ----------------------------------------------------------------
 
 
-def profile_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_raw(retail_lines(spark, tables_dir))
+def profile_raw(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One-row profile of raw lines: size, dates, repeats, defects, cardinality, outliers.
+
+    The profile is also written as JSON.
+    """
+    out = out_dir or _job_dir(spark, tables_dir, "profile")
+    profile = profiling.profile_raw(retail_lines(spark, tables_dir))
+    sinks.write_table(profile, f"{out}/profile", stamp=False)
+    sinks.write_json(spark.read.parquet(f"{out}/profile"), f"{out}/profile_json")
+    return spark.read.parquet(f"{out}/profile")
 
 
 def profile_top_values(spark: SparkSession, tables_dir: str, column: str = "country", k: int = 15) -> DataFrame:
+    """Most frequent raw values of one column with their row counts."""
     return profiling.top_values(retail_lines(spark, tables_dir), column, k)
 
 
 def profile_cardinality_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct counts of the raw key columns (HyperLogLog++)."""
     return profiling.profile_cardinality_approx(retail_lines(spark, tables_dir))
 
 
 def profile_outliers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p99 and p99.9 of raw line value, exact count above the latter."""
     return profiling.profile_outliers_approx(retail_lines(spark, tables_dir))
 
 
 def monthly_active_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active customers per month, with exact line counts."""
     return profiling.monthly_active_customers_approx(staged_lines(spark, tables_dir))
 
 
@@ -273,28 +332,34 @@ def _built_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def check_row_counts(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    """Row-count checks of raw, staging, both dimensions and the eight marts."""
     return quality.check_row_counts(_built_tables(spark, tables_dir), expected)
 
 
 def check_distinct_counts(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    """Distinct cohorts in the cohort mart and distinct customers in staging."""
     lines = materialize(staged_lines(spark, tables_dir))
     return quality.check_distinct_counts(lines, marts.cohort_retention(lines), expected)
 
 
 def check_flag_volumes(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    """Counts of the five line defect flags against expectations."""
     return quality.check_flag_volumes(staged_lines(spark, tables_dir), expected)
 
 
 def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks expecting zero: stored flags and revenue agree with their rules."""
     lines = materialize(staged_lines(spark, tables_dir))
     return quality.check_invariants(lines, marts.cohort_retention(lines))
 
 
 def check_date_range(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    """Earliest and latest invoice day as yyyyMMdd numbers against expectations."""
     return quality.check_date_range(staged_lines(spark, tables_dir), expected)
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate keys and NULLs in required columns of every built table."""
     built = _built_tables(spark, tables_dir)
     return quality.check_constraints(
         {
@@ -314,6 +379,7 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-mart checks: RFM and at-risk figures agree with customer orders and KPIs."""
     lines = materialize(staged_lines(spark, tables_dir))
     return quality.reconcile_marts(
         marts.customer_orders(lines), marts.customer_rfm(lines), marts.revenue_at_risk(lines), marts.executive_kpis(lines)
@@ -321,6 +387,7 @@ def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
+    """All 27 data-quality checks over the built tables."""
     return quality.quality_report(_built_tables(spark, tables_dir), expected)
 
 
@@ -358,6 +425,7 @@ def stacked_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stack_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the yearly extracts, the feed and the parsed CSV exports as one raw table."""
     out = out_dir or _job_dir(spark, tables_dir, "stack_extracts")
     return sinks.write_table(stacked_extracts(spark, tables_dir), f"{out}/raw_lines", stamp=False)
 
@@ -373,31 +441,37 @@ def reload_staged_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, marts_chosen=None, out_dir: str | None = None) -> DataFrame:
+    """Write raw, staging, both dimensions and the chosen marts; report row counts."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     return warehouse.build_warehouse(retail_lines(spark, tables_dir), out, marts_chosen)
 
 
 def run_kpi_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the KPI, monthly revenue and customer order marts; report their sizes."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     return warehouse.run_kpi_marts(retail_lines(spark, tables_dir), out)
 
 
 def run_cohort_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cohort mart and return its summary."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     return warehouse.run_cohort_retention(retail_lines(spark, tables_dir), out)
 
 
 def run_rfm_segmentation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the RFM mart and return its summary with segment counts."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     return warehouse.run_rfm_segmentation(retail_lines(spark, tables_dir), out)
 
 
 def run_revenue_at_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the at-risk mart and return tier counts and revenue concentration."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     return warehouse.run_revenue_at_risk(retail_lines(spark, tables_dir), out)
 
 
 def run_product_market_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the product and country marts and return leaders and the home share."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     return warehouse.run_product_market_analysis(retail_lines(spark, tables_dir), out)
 
@@ -416,6 +490,7 @@ def validate_warehouse(
 
 
 def export_marts(spark: SparkSession, tables_dir: str, chosen=None, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV per non-empty mart and a manifest for the report pages."""
     out = out_dir or _job_dir(spark, tables_dir, "warehouse")
     lines = warehouse.stage_lines(retail_lines(spark, tables_dir), out)
     warehouse.build_marts(lines, out, chosen)
@@ -460,18 +535,21 @@ def feed_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep the monthly revenue mart current over extracts and feed."""
     mart = feed.monthly_revenue_state(staged_lines(spark, tables_dir))
     loader = _run_feed(spark, tables_dir, "stream_monthly_revenue", [mart])
     return mart.current(spark, loader.state_root)
 
 
 def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep daily sales totals current, late lines in their own day."""
     mart = feed.daily_sales_state()
     loader = _run_feed(spark, tables_dir, "stream_daily_sales", [mart])
     return mart.current(spark, loader.state_root)
 
 
 def stream_executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep the nine KPIs current over extracts and feed."""
     mart = feed.executive_kpis_state(staged_lines(spark, tables_dir))
     loader = _run_feed(spark, tables_dir, "stream_executive_kpis", [mart])
     return mart.current(spark, loader.state_root)

@@ -199,10 +199,12 @@ def campaign_audiences(rfm: DataFrame, playbook: DataFrame) -> DataFrame:
         .where(F.col("campaign").isNotNull() & F.col("customer_segment").isNotNull())
         .distinct()
     )
+    # Targets are distinct and a customer has one segment, so each campaign
+    # lists a customer once without a further shuffle.
     joined = join_lookup(rfm, targets, "customer_segment")
     return joined.select(
         "campaign", "customer_id", "customer_segment", "recency_days", "frequency_orders", "monetary_value"
-    ).distinct()
+    )
 
 
 def impact_scenarios(

@@ -332,3 +332,13 @@ def write_staged_csv(lines: DataFrame, warehouse: str) -> tuple[str, str]:
     write_lines_csv(lines, all_path)
     write_lines_csv(cleaning.identified_lines(lines), identified_path)
     return all_path, identified_path
+
+
+def run_cleaning(raw: DataFrame, out_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Clean raw lines and write the staging table, the identified subset as
+    headed CSV and the cleaning summary as JSON; return the staging lines."""
+    spark = raw.sparkSession
+    lines = stage_lines(raw, out_dir, settings)
+    write_lines_csv(cleaning.identified_lines(lines), table_path(out_dir, "exports/identified_lines_csv"))
+    write_json(cleaning.cleaning_summary(raw, lines), table_path(out_dir, "_reports/cleaning_summary"))
+    return read_warehouse_table(spark, out_dir, "stg_transactions")
