@@ -112,22 +112,34 @@ def global_positions(
     weight: str | None = None,
     position_col: str = "position",
     running_col: str = "running_weight",
+    materialized: bool = False,
 ) -> Ranked:
     """Add the 1-based ``position`` of each row in the total order of ``keys``.
 
     With ``weight``, also add the running sum of that column through the row.
-    Returns the frame, the row count and the total weight.
+    Returns the frame, the row count and the total weight. The input is
+    checkpointed first (unless ``materialized`` says it already is), so the
+    counting, sampling and ranking passes all see the same rows.
     """
     spark = df.sparkSession
     rows_per_bucket = conf_int(spark, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
-    base = materialize(df)
+    base = df if materialized else materialize(df)
     key_cols = _key_columns(base, keys)
     names = [name for name, _, _ in key_cols]
     keyed = base.withColumns({name: expr for name, expr, _ in key_cols})
     weight_expr = F.col(weight) if weight else F.lit(0)
 
-    n = keyed.count()
+    totals = keyed.agg(F.count(F.lit(1)).alias("rows"), F.sum(weight_expr).alias("weight")).first()
+    n = totals["rows"]
     buckets = max(1, math.ceil(n / rows_per_bucket))
+    if buckets == 1:
+        ordered = Window.partitionBy(F.lit(0)).orderBy(*names)
+        result = keyed.withColumn(position_col, F.row_number().over(ordered).cast("long"))
+        if weight:
+            wtype = base.schema[weight].dataType
+            running = F.sum(weight_expr).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+            result = result.withColumn(running_col, F.coalesce(running, F.lit(0).cast(wtype)))
+        return Ranked(result.drop(*names), n, totals["weight"])
     cuts: list[tuple] = []
     if buckets > 1:
         fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
@@ -180,9 +192,9 @@ def ntile_of(position: Column, n: int, k: int) -> Column:
     ).otherwise(F.floor((position - 1 - big) / q) + r + 1).cast("int")
 
 
-def with_ntile(df: DataFrame, keys: list[SortKey], k: int, out: str) -> DataFrame:
+def with_ntile(df: DataFrame, keys: list[SortKey], k: int, out: str, materialized: bool = False) -> DataFrame:
     """Add ``out`` = NTILE(k) over the whole frame in the order of ``keys``."""
-    ranked = global_positions(df, keys, position_col="_ntile_pos")
+    ranked = global_positions(df, keys, position_col="_ntile_pos", materialized=materialized)
     return ranked.frame.withColumn(out, ntile_of(F.col("_ntile_pos"), ranked.rows, k)).drop("_ntile_pos")
 
 

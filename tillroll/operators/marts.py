@@ -236,7 +236,7 @@ def customer_rfm(lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFA
     )
     k = settings.rfm_tiles
     tie = SortKey("customer_id")
-    scored = with_ntile(base, [SortKey("recency_days", descending=True), tie], k, "r_score")
+    scored = with_ntile(base, [SortKey("recency_days", descending=True), tie], k, "r_score", materialized=True)
     scored = with_ntile(scored, [SortKey("frequency_orders"), tie], k, "f_score")
     scored = with_ntile(scored, [SortKey("monetary_value"), tie], k, "m_score")
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
@@ -271,7 +271,9 @@ def revenue_at_risk(lines: DataFrame, as_of: AsOf = None, settings: Settings = D
         )
     )
     k = settings.risk_tiles
-    quartiled = with_ntile(base, [SortKey("total_revenue"), SortKey("customer_id")], k, "revenue_tile")
+    quartiled = with_ntile(
+        base, [SortKey("total_revenue"), SortKey("customer_id")], k, "revenue_tile", materialized=True
+    )
     at_risk = quartiled.where((F.col("revenue_tile") == k) & (F.col("days_idle") >= settings.min_idle_days))
     return at_risk.select(
         "customer_id",
