@@ -89,3 +89,23 @@ def test_staged_csv_round_trip(spark, scratch_dir):
     back = staged_csv.read_lines_csv(spark, f"{scratch_dir}/stg")
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in lines.schema]
     assert lines.exceptAll(back).count() == 0 and back.exceptAll(lines).count() == 0
+
+
+def test_read_headered_export_files(spark, scratch_dir):
+    path = f"{scratch_dir}/export.csv"
+    with open(path, "w", newline="") as handle:
+        handle.write("Country,Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID\n")
+        handle.write('UK,1,A,"Mug, ""big""",2,2023-01-05 10:00:00,1.5,17850.0\n')
+        handle.write("FR,2,B,Lamp,two,2023-01-06 10:00:00,x,\n")
+    from tillroll.sources.raw_csv import read_transactions
+
+    rows = read_transactions(spark, path, source_sheet="S9").orderBy("invoice").collect()
+    assert [tuple(r) for r in rows] == [
+        ("1", "A", 'Mug, "big"', 2, "2023-01-05 10:00:00", 1.5, "17850.0", "UK", "S9"),
+        ("2", "B", "Lamp", None, "2023-01-06 10:00:00", None, None, "FR", "S9"),
+    ]
+    with pytest.raises(MissingColumnsError) as err:
+        read_transactions(spark, path)
+    assert err.value.missing == ["source_sheet"]
+    with pytest.raises(Exception):
+        read_transactions(spark, f"{scratch_dir}/absent.csv", source_sheet="S9").count()
