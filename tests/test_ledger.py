@@ -114,3 +114,24 @@ def test_summaries(lines):
     assert [r[2] for r in shares] == [Decimal("73.3945"), Decimal("73.3945")]
     guests = summaries.guest_revenue(lines).first()
     assert (guests.guest_lines, guests.guest_revenue) == (1, Decimal("25"))
+
+
+def test_profile_components(raw):
+    from tillroll.operators import profiling
+
+    overview = profiling.profile_overview(raw).first()
+    assert (overview.row_count, overview.column_count, overview.duplicate_rows) == (10, 9, 1)
+    assert overview.min_date == dt.datetime(2021, 1, 5) and overview.max_date == dt.datetime(2021, 7, 31)
+    anomalies = profiling.profile_anomalies(raw).first()
+    assert (anomalies.missing_customer_id, anomalies.missing_customer_id_pct) == (1, Decimal("10.00"))
+    assert (anomalies.negative_quantity, anomalies.canceled_invoice_lines) == (3, 2)
+    cardinality = profiling.profile_cardinality(raw).first()
+    assert (cardinality.distinct_invoices, cardinality.distinct_customers, cardinality.distinct_countries) == (9, 5, 3)
+    top = [tuple(r) for r in profiling.top_values(raw, "country", 2).collect()]
+    assert top == [(1, "UK", 7), (2, "FR", 2)]
+
+
+def test_custom_segment_rules(lines):
+    rules = [("Best", lambda r, f, m: r >= 4)]
+    segments = {r.customer_id: r.customer_segment for r in marts.customer_rfm(lines, rules=rules).collect()}
+    assert segments == {"1": "Others", "2": "Others", "3": "Others", "4": "Best"}

@@ -99,3 +99,15 @@ def test_upserts(spark):
     new = spark.createDataFrame([("2", 21), ("3", 30)], "customer_id string, v int")
     assert report(warehouse.upsert_by_key(old, new, ["customer_id"], "new")) == [("1", 10), ("2", 21), ("3", 30)]
     assert report(warehouse.upsert_by_key(old, new, ["customer_id"], "old")) == [("1", 10), ("2", 20), ("3", 30)]
+
+
+def test_create_and_append(spark, scratch_dir):
+    from tillroll.sources import sinks
+
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert sinks.create_table(df, f"{scratch_dir}/t")
+    assert not sinks.create_table(df, f"{scratch_dir}/t")
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 0
+    sinks.write_table(df, f"{scratch_dir}/t", mode="append")
+    sinks.write_table(df, f"{scratch_dir}/t", mode="append")
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 2

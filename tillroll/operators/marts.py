@@ -212,19 +212,23 @@ def _orders_with_as_of(lines: DataFrame, as_of: AsOf) -> DataFrame:
     )
 
 
-def segment_of(r: Column, f: Column, m: Column) -> Column:
+def segment_of(r: Column, f: Column, m: Column, rules=None) -> Column:
+    """The first segment whose rule holds for the three scores, else ``Others``."""
     expr = None
-    for name, rule in SEGMENT_RULES:
+    for name, rule in rules or SEGMENT_RULES:
         cond = F.coalesce(rule(r, f, m), F.lit(False))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr.otherwise(F.lit(OTHER_SEGMENT))
 
 
-def customer_rfm(lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_rfm(
+    lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFAULTS, rules=None
+) -> DataFrame:
     """Recency, frequency and monetary quintiles and a named segment per valid customer.
 
     Quintiles break ties by customer id; 5 is always best (recent, frequent,
-    high spend).
+    high spend). ``rules`` replaces the segment rules: ``(name, rule(r, f, m))``
+    pairs checked in order.
     """
     base = materialize(
         _orders_with_as_of(lines, as_of).select(
@@ -249,7 +253,7 @@ def customer_rfm(lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFA
         "f_score",
         "m_score",
         F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_score"),
-        segment_of(r, f, m).alias("customer_segment"),
+        segment_of(r, f, m, rules).alias("customer_segment"),
     )
 
 

@@ -207,6 +207,16 @@ def campaign_audiences(rfm: DataFrame, playbook: DataFrame) -> DataFrame:
     )
 
 
+# Low and high rates of the recommended actions.
+IMPACT_RATES = {
+    "win_back": ("0.10", "0.10"),
+    "vip": ("0.30", "0.30"),
+    "second_order": ("0.10", "0.10"),
+    "cancellation_fix": ("0.25", "0.50"),
+    "international": ("0.05", "0.05"),
+}
+
+
 def impact_scenarios(
     risk: DataFrame,
     rfm: DataFrame,
@@ -217,30 +227,29 @@ def impact_scenarios(
     home: str = DEFAULTS.home_country,
     hotspot_rate: float = 20,
     hotspot_revenue: float = 10000,
+    rates: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Five revenue-impact estimates: a base amount times a low and a high rate."""
+    """Five revenue-impact estimates: a base amount times a low and a high rate.
+
+    ``rates`` overrides the (low, high) rate of any scenario.
+    """
+    rates = {**IMPACT_RATES, **(rates or {})}
     vip_segments = ["Champions", "Cannot Lose Them"]
     bases = [
-        ("win_back", risk.agg(F.sum("historical_revenue").alias("base")), "0.10", "0.10"),
+        ("win_back", risk.agg(F.sum("historical_revenue").alias("base"))),
         (
             "vip",
             rfm.agg(F.sum(F.when(F.col("customer_segment").isin(vip_segments), F.col("monetary_value"))).alias("base")),
-            "0.30",
-            "0.30",
         ),
         (
             "second_order",
             customers.agg(F.count_if(F.col("total_orders") == 1).alias("one_time")).crossJoin(
                 kpis.where(F.col("kpi_name") == "revenue_per_customer").select(F.col("kpi_value").alias("rpc"))
             ).select((F.col("one_time") * F.col("rpc")).alias("base")),
-            "0.10",
-            "0.10",
         ),
         (
             "cancellation_fix",
             hotspot_products(products, hotspot_rate, hotspot_revenue).agg(F.sum("total_revenue").alias("base")),
-            "0.25",
-            "0.50",
         ),
         (
             "international",
@@ -249,12 +258,11 @@ def impact_scenarios(
                     "base"
                 )
             ),
-            "0.05",
-            "0.05",
         ),
     ]
     rows = None
-    for name, frame, low, high in bases:
+    for name, frame in bases:
+        low, high = rates[name]
         base = round_money(F.coalesce(F.col("base"), F.lit(0)))
         row = frame.select(
             F.lit(name).alias("scenario"),

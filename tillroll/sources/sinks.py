@@ -22,11 +22,26 @@ def stamp_load_time(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, stamp: bool = True, mode: str = "overwrite") -> DataFrame:
-    """Write a table in full (created when absent, replaced otherwise) and read it back."""
+    """Write a table and read it back.
+
+    ``overwrite`` replaces the table in full and ``append`` adds rows; either
+    creates the table when it is absent.
+    """
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
     (stamp_load_time(df) if stamp else df).write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def create_table(df: DataFrame, path: str, stamp: bool = True) -> bool:
+    """Create an empty table with the schema of ``df`` unless one exists; True if created."""
+    fs, target = _hadoop_path(df.sparkSession, path)
+    if fs.exists(target):
+        return False
+    (stamp_load_time(df) if stamp else df).limit(0).write.parquet(path)
+    return True
+
+
 def read_table_without_stamp(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.drop("loaded_at") if "loaded_at" in df.columns else df
