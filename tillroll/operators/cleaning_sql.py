@@ -9,7 +9,7 @@ TS_SHAPE = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
 NUMBER_SHAPE = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 
 
-def conformed_sql(source: str) -> str:
+def conformed_sql(source: str, extra: str = "") -> str:
     """SELECT of the conformed (typed, untrimmed) columns of a raw-line relation."""
     return f"""
 SELECT invoice AS invoice_no, stock_code, description, quantity,
@@ -18,14 +18,14 @@ SELECT invoice AS invoice_no, stock_code, description, quantity,
        TRY_CAST(round(price, 4) AS DECIMAL(12,4)) AS unit_price,
        CAST(CASE WHEN n - floor(n) > 0.5 OR (n - floor(n) = 0.5 AND floor(n) % 2 <> 0)
                  THEN floor(n) + 1 ELSE floor(n) END AS DECIMAL(38,0))::VARCHAR AS customer_id,
-       country, source_sheet
+       country, source_sheet{extra}
 FROM (SELECT *, CASE WHEN regexp_full_match(customer_id, '{NUMBER_SHAPE}')
                      THEN TRY_CAST(customer_id AS DECIMAL(38,8)) END AS n
       FROM {source})
 """
 
 
-def flagged_sql(source: str) -> str:
+def flagged_sql(source: str, extra: str = "") -> str:
     """SELECT of the 17 staging columns from a relation of conformed columns."""
     return f"""
 SELECT invoice_no, stock_code, description, quantity, invoice_date,
@@ -36,13 +36,13 @@ SELECT invoice_no, stock_code, description, quantity, invoice_date,
        coalesce(description = '', false) AS is_missing_description,
        coalesce(unit_price <= 0, false) AS is_zero_or_negative_price,
        invoice_date IS NULL AS is_invalid_invoice_date,
-       CAST(quantity * unit_price AS DECIMAL(22,4)) AS line_revenue
+       CAST(quantity * unit_price AS DECIMAL(22,4)) AS line_revenue{extra}
 FROM (SELECT regexp_replace(invoice_no, '^{WS}+|{WS}+$', '', 'g') AS invoice_no,
              regexp_replace(stock_code, '^{WS}+|{WS}+$', '', 'g') AS stock_code,
              regexp_replace(coalesce(description, 'Unknown'), '^{WS}+|{WS}+$', '', 'g') AS description,
              quantity, invoice_date, unit_price, customer_id,
              regexp_replace(regexp_replace(country, '{WS}+', ' ', 'g'), '^{WS}+|{WS}+$', '', 'g') AS country,
-             source_sheet
+             source_sheet{extra}
       FROM {source})
 """
 
@@ -52,13 +52,20 @@ RAW_SELECT = (
     "source_sheet FROM retail_lines"
 )
 
-# The staging lines as a CTE named ``lines``; other oracles start from it.
-CLEAN_LINES_CTE = f"""
-deduplicated AS (SELECT DISTINCT * FROM ({RAW_SELECT})),
-conformed AS ({conformed_sql('deduplicated')}),
-lines AS ({flagged_sql('conformed')})
+
+
+def clean_lines_cte(name: str = "lines", raw_select: str = RAW_SELECT, extra: str = "") -> str:
+    """CTEs that de-duplicate raw rows and clean them into a relation ``name``."""
+    return f"""
+{name}_deduplicated AS (SELECT DISTINCT * FROM ({raw_select})),
+{name}_conformed AS ({conformed_sql(f'{name}_deduplicated', extra)}),
+{name} AS ({flagged_sql(f'{name}_conformed', extra)})
 """
 
+
+# The staging lines as a CTE named ``lines``; other oracles start from it.
+CLEAN_LINES_CTE = clean_lines_cte()
+
 CONFORM_RAW_LINES_SQL = conformed_sql("retail_lines")
 
 DROP_DUPLICATE_LINES_SQL = f"SELECT DISTINCT * FROM ({RAW_SELECT})"

@@ -6,14 +6,22 @@ computed in exact decimals and rounded half away from zero.
 
 from tillroll.operators.cleaning_sql import CLEAN_LINES_CTE
 
-# Attributed lines and the default as-of day (latest invoice day).
-_SCOPE = f"""
-{CLEAN_LINES_CTE},
-att AS (SELECT * FROM lines WHERE NOT is_canceled AND customer_id IS NOT NULL),
-as_of AS (SELECT CAST(max(invoice_date) AS DATE) AS d FROM lines)
+
+def scope(lines_cte: str = CLEAN_LINES_CTE, as_of: str | None = None) -> str:
+    """CTEs over a relation ``lines``: the as-of day (default: latest invoice day),
+    lines not dated after it (``scoped``) and their attributed subset (``att``)."""
+    day = as_of or "(SELECT max(invoice_date) FROM lines)"
+    return f"""
+{lines_cte},
+as_of AS (SELECT CAST({day} AS DATE) AS d),
+scoped AS (SELECT * FROM lines WHERE invoice_date IS NULL OR CAST(invoice_date AS DATE) <= (SELECT d FROM as_of)),
+att AS (SELECT * FROM scoped WHERE NOT is_canceled AND customer_id IS NOT NULL)
 """
 
 
+_SCOPE = scope()
+
+
 def _pct(num: str, den: str) -> str:
     return f"round(CAST({num} AS DECIMAL(38,10)) * 100 / NULLIF(CAST({den} AS DECIMAL(38,10)), 0), 4)"
 
@@ -22,12 +30,13 @@ def _ratio(num: str, den: str) -> str:
     return f"round(CAST({num} AS DECIMAL(38,10)) / NULLIF(CAST({den} AS DECIMAL(38,10)), 0), 4)"
 
 
-EXECUTIVE_KPIS_SQL = f"""
-WITH {_SCOPE},
+def executive_kpis_sql(lines_cte: str = CLEAN_LINES_CTE, as_of: str | None = None) -> str:
+    return f"""
+WITH {scope(lines_cte, as_of)},
 l AS (SELECT coalesce(sum(line_revenue) FILTER (WHERE NOT is_canceled), 0) AS rev,
              coalesce(sum(line_revenue) FILTER (WHERE NOT is_canceled AND customer_id IS NOT NULL), 0) AS arev,
              count(DISTINCT invoice_no) FILTER (WHERE NOT is_canceled AND customer_id IS NOT NULL) AS orders,
-             count(*) FILTER (WHERE is_canceled) AS canceled, count(*) AS n FROM lines),
+             count(*) FILTER (WHERE is_canceled) AS canceled, count(*) AS n FROM scoped),
 pc AS (SELECT customer_id, count(DISTINCT invoice_no) AS o FROM att GROUP BY 1),
 c AS (SELECT count(*) AS customers, count(*) FILTER (WHERE o >= 2) AS rep,
              count(*) FILTER (WHERE o = 1) AS one FROM pc)
@@ -45,28 +54,39 @@ FROM l, c, LATERAL (VALUES
 ) AS k(name, value, unit)
 """
 
+
+EXECUTIVE_KPIS_SQL = executive_kpis_sql()
+
 _CUSTOMER_MONTHS = """
 cm AS (SELECT customer_id, invoice_month, sum(line_revenue) AS rev, count(DISTINCT invoice_no) AS orders
        FROM att WHERE invoice_month IS NOT NULL GROUP BY 1, 2),
 cmf AS (SELECT *, min(invoice_month) OVER (PARTITION BY customer_id) AS first_month FROM cm)
 """
 
-MONTHLY_REVENUE_SQL = f"""
-WITH {_SCOPE}, {_CUSTOMER_MONTHS}
+def monthly_revenue_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {scope(lines_cte)}, {_CUSTOMER_MONTHS}
 SELECT invoice_month, sum(rev) AS total_revenue, sum(orders) AS total_orders, count(*) AS active_customers,
        coalesce(sum(rev) FILTER (WHERE invoice_month = first_month), 0) AS new_customer_revenue,
        coalesce(sum(rev) FILTER (WHERE invoice_month <> first_month), 0) AS returning_customer_revenue
 FROM cmf GROUP BY invoice_month
 """
 
-CUSTOMER_ORDERS_SQL = f"""
-WITH {_SCOPE}
+
+MONTHLY_REVENUE_SQL = monthly_revenue_sql()
+
+def customer_orders_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {scope(lines_cte)}
 SELECT customer_id, count(DISTINCT invoice_no) AS total_orders, sum(line_revenue) AS total_revenue,
        CAST(min(invoice_date) AS DATE) AS first_order_date, CAST(max(invoice_date) AS DATE) AS last_order_date,
        count(DISTINCT invoice_no) >= 2 AS is_repeat_customer
 FROM att GROUP BY customer_id
 """
 
+
+CUSTOMER_ORDERS_SQL = customer_orders_sql()
+
 COHORT_RETENTION_SQL = f"""
 WITH {_SCOPE}, {_CUSTOMER_MONTHS},
 sizes AS (SELECT first_month, count(*) AS size FROM cmf WHERE invoice_month = first_month GROUP BY 1),
@@ -90,8 +110,9 @@ co AS (SELECT customer_id, count(DISTINCT invoice_no) AS total_orders, sum(line_
 cod AS (SELECT co.*, (SELECT d FROM as_of) - last_order_date AS days_idle FROM co)
 """
 
-CUSTOMER_RFM_SQL = f"""
-WITH {_SCOPE}, {_ORDERS},
+def customer_rfm_sql(lines_cte: str = CLEAN_LINES_CTE, as_of: str | None = None) -> str:
+    return f"""
+WITH {scope(lines_cte, as_of)}, {_ORDERS},
 s AS (SELECT customer_id, days_idle AS recency_days, total_orders AS frequency_orders, total_revenue AS monetary_value,
              ntile(5) OVER (ORDER BY days_idle DESC NULLS FIRST, customer_id) AS r,
              ntile(5) OVER (ORDER BY total_orders ASC NULLS LAST, customer_id) AS f,
@@ -113,8 +134,12 @@ SELECT customer_id, recency_days, frequency_orders, monetary_value, r AS r_score
 FROM s
 """
 
-REVENUE_AT_RISK_SQL = f"""
-WITH {_SCOPE}, {_ORDERS},
+
+CUSTOMER_RFM_SQL = customer_rfm_sql()
+
+def revenue_at_risk_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {scope(lines_cte)}, {_ORDERS},
 q AS (SELECT *, ntile(4) OVER (ORDER BY total_revenue ASC NULLS LAST, customer_id) AS tile FROM cod)
 SELECT customer_id, last_order_date AS last_purchase_date, days_idle AS days_since_last_purchase,
        total_revenue AS historical_revenue,
@@ -123,6 +148,9 @@ SELECT customer_id, last_order_date AS last_purchase_date, days_idle AS days_sin
 FROM q WHERE tile = 4 AND days_idle >= 90
 """
 
+
+REVENUE_AT_RISK_SQL = revenue_at_risk_sql()
+
 PRODUCT_PERFORMANCE_SQL = f"""
 WITH {CLEAN_LINES_CTE}
 SELECT stock_code, max(description COLLATE "C") AS description,
@@ -140,8 +168,9 @@ SELECT country, coalesce(sum(line_revenue) FILTER (WHERE NOT is_canceled), 0) AS
 FROM lines GROUP BY country
 """
 
-DIM_CUSTOMER_SQL = f"""
-WITH {CLEAN_LINES_CTE},
+def dim_customer_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {lines_cte},
 ident AS (SELECT * FROM lines WHERE customer_id IS NOT NULL),
 cc AS (SELECT customer_id, country, count(*) AS n FROM ident WHERE country IS NOT NULL GROUP BY 1, 2),
 top AS (SELECT customer_id, country FROM (
@@ -156,8 +185,12 @@ SELECT a.customer_id, a.first_purchase_date, strftime(a.first_purchase_date, '%Y
 FROM agg a LEFT JOIN top t USING (customer_id)
 """
 
-DIM_DATE_SQL = f"""
-WITH {CLEAN_LINES_CTE},
+
+DIM_CUSTOMER_SQL = dim_customer_sql()
+
+def dim_date_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {lines_cte},
 b AS (SELECT CAST(min(invoice_date) AS DATE) AS s, CAST(max(invoice_date) AS DATE) AS e FROM lines),
 d AS (SELECT CAST(unnest(generate_series(CAST(s AS TIMESTAMP), CAST(e AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS full_date FROM b)
 SELECT CAST(strftime(full_date, '%Y%m%d') AS INT) AS date_key, full_date, year(full_date) AS year,
@@ -165,3 +198,6 @@ SELECT CAST(strftime(full_date, '%Y%m%d') AS INT) AS date_key, full_date, year(f
        strftime(full_date, '%Y-%m') AS year_month
 FROM d
 """
+
+
+DIM_DATE_SQL = dim_date_sql()

@@ -94,3 +94,45 @@ SELECT count(*) AS row_count, 9 AS column_count, min(ts) AS min_date, max(ts) AS
        (SELECT map(list(value), list(rows)) FROM ss) AS source_sheets
 FROM r
 """
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def row_counts_sql() -> str:
+    from tillroll.operators import marts_sql as m
+
+    tables = [
+        ("raw_row_count", "SELECT * FROM retail_lines"),
+        ("stg_row_count", f"WITH {CLEAN_LINES_CTE} SELECT * FROM lines"),
+        ("dim_customer_count", m.DIM_CUSTOMER_SQL),
+        ("dim_date_count", m.DIM_DATE_SQL),
+        ("mart_monthly_revenue_rows", m.MONTHLY_REVENUE_SQL),
+        ("mart_customer_orders_rows", m.CUSTOMER_ORDERS_SQL),
+        ("mart_executive_kpis_rows", m.EXECUTIVE_KPIS_SQL),
+        ("mart_cohort_retention_rows", m.COHORT_RETENTION_SQL),
+        ("mart_customer_rfm_rows", m.CUSTOMER_RFM_SQL),
+        ("mart_revenue_at_risk_rows", m.REVENUE_AT_RISK_SQL),
+        ("mart_product_performance_rows", m.PRODUCT_PERFORMANCE_SQL),
+        ("mart_country_performance_rows", m.COUNTRY_PERFORMANCE_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS check_name, CAST(NULL AS BIGINT) AS expected_value, "
+        f"CAST({_count(sql)} AS BIGINT) AS actual_value, 'fail' AS status"
+        for name, sql in tables
+    )
+
+
+CHECK_ROW_COUNTS_SQL = row_counts_sql()
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({sql})"
+    for sql in (
+        CHECK_ROW_COUNTS_SQL,
+        CHECK_DISTINCT_COUNTS_SQL,
+        CHECK_FLAG_VOLUMES_SQL,
+        CHECK_INVARIANTS_SQL,
+        CHECK_DATE_RANGE_SQL,
+    )
+)

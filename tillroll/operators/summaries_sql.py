@@ -5,10 +5,12 @@ from tillroll.operators.marts_sql import (
     COUNTRY_PERFORMANCE_SQL,
     CUSTOMER_ORDERS_SQL,
     CUSTOMER_RFM_SQL,
+    DIM_CUSTOMER_SQL,
     EXECUTIVE_KPIS_SQL,
     MONTHLY_REVENUE_SQL,
     PRODUCT_PERFORMANCE_SQL,
     REVENUE_AT_RISK_SQL,
+    customer_rfm_sql,
 )
 from tillroll.operators.cleaning_sql import CLEAN_LINES_CTE
 
@@ -225,3 +227,24 @@ SELECT (SELECT kpi_value FROM ({EXECUTIVE_KPIS_SQL}) WHERE kpi_name = 'repeat_pu
        (SELECT active_customers FROM m ORDER BY invoice_month DESC LIMIT 1) AS latest_active_customers
 FROM rs, cs
 """
+
+SEGMENT_SHIFTS_SQL = f"""
+WITH after_rfm AS ({customer_rfm_sql()}),
+before_rfm AS ({customer_rfm_sql(as_of="(SELECT max(invoice_date) FROM lines) - INTERVAL 90 DAY")})
+SELECT b.customer_segment AS from_segment, a.customer_segment AS to_segment, count(*) AS customers
+FROM after_rfm a LEFT JOIN before_rfm b USING (customer_id)
+GROUP BY 1, 2
+"""
+
+CUSTOMER_360_SQL = f"""
+WITH dim AS ({DIM_CUSTOMER_SQL}), co AS ({CUSTOMER_ORDERS_SQL}), rfm AS ({CUSTOMER_RFM_SQL}),
+risk AS ({REVENUE_AT_RISK_SQL}), aud AS ({CAMPAIGN_AUDIENCES_SQL}),
+camp AS (SELECT customer_id, list_sort(list_distinct(list(campaign))) AS campaigns FROM aud GROUP BY 1)
+SELECT d.customer_id, d.first_purchase_date, d.primary_country, d.total_revenue,
+       co.total_orders AS orders, co.total_revenue AS net_revenue, co.last_order_date,
+       rfm.rfm_score, rfm.customer_segment, risk.inactivity_window,
+       coalesce(camp.campaigns, []) AS campaigns
+FROM dim d
+LEFT JOIN co USING (customer_id) LEFT JOIN rfm USING (customer_id)
+LEFT JOIN risk USING (customer_id) LEFT JOIN camp USING (customer_id)
+"""
