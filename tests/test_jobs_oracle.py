@@ -6,6 +6,7 @@ from tests.oracle import compare
 from tillroll import jobs
 from tillroll.operators import cleaning_sql, quality_sql, summaries_sql
 from tillroll.plans import warehouse_sql
+from tillroll.sources import csv_exports_sql
 from tillroll.streaming import feed_sql
 
 CASES = {
@@ -28,6 +29,11 @@ CASES = {
     "stream_executive_kpis": feed_sql.STREAM_EXECUTIVE_KPIS_SQL,
     "upsert_dim_customer": feed_sql.UPSERT_DIM_CUSTOMER_SQL,
     "upsert_dim_date": feed_sql.UPSERT_DIM_DATE_SQL,
+    "ingest_csv_exports": csv_exports_sql.INGEST_CSV_EXPORTS_SQL,
+    "stack_extracts": csv_exports_sql.STACK_EXTRACTS_SQL,
+    "end_to_end_refresh": warehouse_sql.END_TO_END_REFRESH_SQL,
+    "reconcile_marts": quality_sql.RECONCILE_MARTS_SQL,
+    "check_constraints": quality_sql.CHECK_CONSTRAINTS_SQL,
 }
 
 

@@ -87,8 +87,9 @@ FROM att GROUP BY customer_id
 
 CUSTOMER_ORDERS_SQL = customer_orders_sql()
 
-COHORT_RETENTION_SQL = f"""
-WITH {_SCOPE}, {_CUSTOMER_MONTHS},
+def cohort_retention_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {scope(lines_cte)}, {_CUSTOMER_MONTHS},
 sizes AS (SELECT first_month, count(*) AS size FROM cmf WHERE invoice_month = first_month GROUP BY 1),
 cells AS (SELECT first_month AS cohort_month, invoice_month AS activity_month, count(*) AS retained,
                  sum(rev) AS revenue FROM cmf GROUP BY 1, 2),
@@ -104,6 +105,9 @@ SELECT c.cohort_month, c.activity_month,
 FROM cells c JOIN sizes s ON s.first_month = c.cohort_month LEFT JOIN m0 ON m0.cohort_month = c.cohort_month
 """
 
+
+COHORT_RETENTION_SQL = cohort_retention_sql()
+
 _ORDERS = """
 co AS (SELECT customer_id, count(DISTINCT invoice_no) AS total_orders, sum(line_revenue) AS total_revenue,
               CAST(max(invoice_date) AS DATE) AS last_order_date FROM att GROUP BY 1),
@@ -151,8 +155,9 @@ FROM q WHERE tile = 4 AND days_idle >= 90
 
 REVENUE_AT_RISK_SQL = revenue_at_risk_sql()
 
-PRODUCT_PERFORMANCE_SQL = f"""
-WITH {CLEAN_LINES_CTE}
+def product_performance_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {lines_cte}
 SELECT stock_code, max(description COLLATE "C") AS description,
        coalesce(sum(line_revenue) FILTER (WHERE NOT is_canceled), 0) AS total_revenue,
        coalesce(sum(quantity) FILTER (WHERE NOT is_canceled), 0) AS total_quantity,
@@ -160,14 +165,21 @@ SELECT stock_code, max(description COLLATE "C") AS description,
 FROM lines GROUP BY stock_code
 """
 
-COUNTRY_PERFORMANCE_SQL = f"""
-WITH {CLEAN_LINES_CTE}
+
+PRODUCT_PERFORMANCE_SQL = product_performance_sql()
+
+def country_performance_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
+    return f"""
+WITH {lines_cte}
 SELECT country, coalesce(sum(line_revenue) FILTER (WHERE NOT is_canceled), 0) AS total_revenue,
        count(DISTINCT invoice_no) FILTER (WHERE NOT is_canceled AND customer_id IS NOT NULL) AS total_orders,
        count(DISTINCT customer_id) FILTER (WHERE NOT is_canceled) AS active_customers
 FROM lines GROUP BY country
 """
 
+
+COUNTRY_PERFORMANCE_SQL = country_performance_sql()
+
 def dim_customer_sql(lines_cte: str = CLEAN_LINES_CTE) -> str:
     return f"""
 WITH {lines_cte},

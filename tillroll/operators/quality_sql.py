@@ -136,3 +136,67 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
         CHECK_DATE_RANGE_SQL,
     )
 )
+
+
+def _reconcile_sql() -> str:
+    from tillroll.operators import marts_sql as m
+
+    return f"""
+WITH co AS ({m.CUSTOMER_ORDERS_SQL}), rfm AS ({m.CUSTOMER_RFM_SQL}), risk AS ({m.REVENUE_AT_RISK_SQL}),
+k AS ({m.EXECUTIVE_KPIS_SQL}),
+a AS (SELECT count(*) FILTER (WHERE co.total_orders IS DISTINCT FROM rfm.frequency_orders) AS f,
+             count(*) FILTER (WHERE co.total_revenue IS DISTINCT FROM rfm.monetary_value) AS m
+      FROM co FULL JOIN rfm USING (customer_id)),
+b AS (SELECT count(*) FILTER (WHERE risk.historical_revenue IS DISTINCT FROM co.total_revenue) AS r
+      FROM risk LEFT JOIN co USING (customer_id)),
+c AS (SELECT CASE WHEN (SELECT sum(total_revenue) FROM co) IS NOT DISTINCT FROM
+                       (SELECT kpi_value FROM k WHERE kpi_name = 'total_revenue_customer_attributed')
+                  THEN 0 ELSE 1 END AS t),
+t AS (SELECT * FROM a, b, c)
+{_unpivot("('rfm_frequency_mismatch', t.f), ('rfm_monetary_mismatch', t.m), "
+          "('risk_revenue_mismatch', t.r), ('attributed_total_mismatch', t.t)", "t", zero=True)}
+"""
+
+
+RECONCILE_MARTS_SQL = _reconcile_sql()
+
+
+def _constraints_sql() -> str:
+    from tillroll.operators import marts_sql as m
+
+    stg = f"WITH {CLEAN_LINES_CTE} SELECT * FROM lines"
+    # (table, statement, unique keys, required columns)
+    tables = [
+        ("stg_transactions", stg, [], ["invoice_no", "is_canceled", "is_return", "is_missing_customer",
+                                       "is_missing_description", "is_zero_or_negative_price",
+                                       "is_invalid_invoice_date"]),
+        ("dim_date", m.DIM_DATE_SQL, ["date_key", "full_date"], ["date_key"]),
+        ("dim_customer", m.DIM_CUSTOMER_SQL, ["customer_id"], ["customer_id"]),
+        ("customer_orders", m.CUSTOMER_ORDERS_SQL, ["customer_id"], ["customer_id"]),
+        ("customer_rfm", m.CUSTOMER_RFM_SQL, ["customer_id"], ["customer_id"]),
+        ("revenue_at_risk", m.REVENUE_AT_RISK_SQL, ["customer_id"], ["customer_id"]),
+        ("monthly_revenue", m.MONTHLY_REVENUE_SQL, ["invoice_month"], ["invoice_month"]),
+        ("cohort_retention", m.COHORT_RETENTION_SQL, ["cohort_month, activity_month"], ["cohort_month", "activity_month"]),
+        ("product_performance", m.PRODUCT_PERFORMANCE_SQL, ["stock_code"], ["stock_code"]),
+        ("country_performance", m.COUNTRY_PERFORMANCE_SQL, ["country"], ["country"]),
+        ("executive_kpis", m.EXECUTIVE_KPIS_SQL, ["kpi_name"], ["kpi_name"]),
+    ]
+    parts = []
+    for table, sql, uniques, required in tables:
+        for key in uniques:
+            parts.append(
+                f"SELECT '{table}' AS table_name, 'unique:{key.replace(', ', ',')}' AS constraint_name, "
+                f"CAST(coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM ({sql}) GROUP BY {key}) WHERE n > 1), 0) AS BIGINT) AS violations"
+            )
+        for col in required:
+            parts.append(
+                f"SELECT '{table}' AS table_name, 'not_null:{col}' AS constraint_name, "
+                f"CAST((SELECT count(*) FROM ({sql}) WHERE {col} IS NULL) AS BIGINT) AS violations"
+            )
+    return f"""
+SELECT table_name, constraint_name, violations, CASE WHEN violations = 0 THEN 'ok' ELSE 'fail' END AS status
+FROM ({' UNION ALL '.join(parts)})
+"""
+
+
+CHECK_CONSTRAINTS_SQL = _constraints_sql()

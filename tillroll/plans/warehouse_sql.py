@@ -61,3 +61,29 @@ SELECT CAST(count(*) AS INT) AS checks_total, CAST(count(*) FILTER (WHERE status
        (SELECT guest_revenue FROM ({s.GUEST_REVENUE_SQL})) AS guest_revenue
 FROM checks
 """
+
+
+def _end_to_end_refresh_sql() -> str:
+    from tillroll.operators.cleaning_sql import clean_lines_cte
+    from tillroll.sources.csv_exports_sql import COLUMNS, CSV_ROWS_CTE, STACKED_SELECT
+
+    stacked_raw = f"SELECT {', '.join(COLUMNS)} FROM stacked"
+    lines_cte = f"{CSV_ROWS_CTE}, stacked AS ({STACKED_SELECT}), {clean_lines_cte('lines', stacked_raw)}"
+    tables = [
+        ("raw_online_retail", f"WITH {CSV_ROWS_CTE} {STACKED_SELECT}"),
+        ("stg_transactions", f"WITH {lines_cte} SELECT * FROM lines"),
+        ("dim_date", m.dim_date_sql(lines_cte)),
+        ("dim_customer", m.dim_customer_sql(lines_cte)),
+        ("mart_executive_kpis", m.executive_kpis_sql(lines_cte)),
+        ("mart_monthly_revenue", m.monthly_revenue_sql(lines_cte)),
+        ("mart_customer_orders", m.customer_orders_sql(lines_cte)),
+        ("mart_cohort_retention", m.cohort_retention_sql(lines_cte)),
+        ("mart_customer_rfm", m.customer_rfm_sql(lines_cte)),
+        ("mart_revenue_at_risk", m.revenue_at_risk_sql(lines_cte)),
+        ("mart_product_performance", m.product_performance_sql(lines_cte)),
+        ("mart_country_performance", m.country_performance_sql(lines_cte)),
+    ]
+    return _counts(tables)
+
+
+END_TO_END_REFRESH_SQL = _end_to_end_refresh_sql()
