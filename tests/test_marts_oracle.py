@@ -4,7 +4,7 @@ import pytest
 
 from tests.oracle import compare
 from tillroll import jobs
-from tillroll.operators import cleaning_sql, marts_sql
+from tillroll.operators import cleaning_sql, marts_sql, trends_sql
 
 CASES = {
     "conform_raw_lines": cleaning_sql.CONFORM_RAW_LINES_SQL,
@@ -22,6 +22,7 @@ CASES = {
     "revenue_at_risk": marts_sql.REVENUE_AT_RISK_SQL,
     "product_performance": marts_sql.PRODUCT_PERFORMANCE_SQL,
     "country_performance": marts_sql.COUNTRY_PERFORMANCE_SQL,
+    "product_monthly_trend": trends_sql.PRODUCT_MONTHLY_TREND_SQL,
 }
 
 

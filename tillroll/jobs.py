@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULTS
-from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries
+from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries, trends
 from tillroll.plans import warehouse
 from tillroll.session import materialize
 from tillroll.sources import csv_exports, extracts, sinks, staged_csv
@@ -121,6 +121,11 @@ def country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.country_performance(staged_lines(spark, tables_dir))
 
 
+def product_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock code and month: sales revenue, units, cancellation rate and change on the month before."""
+    return trends.product_monthly_trend(staged_lines(spark, tables_dir))
+
+
 # Summaries ----------------------------------------------------------------
 
 
