@@ -27,6 +27,7 @@ CASES = {
     "stream_monthly_revenue": feed_sql.STREAM_MONTHLY_REVENUE_SQL,
     "stream_daily_sales": feed_sql.STREAM_DAILY_SALES_SQL,
     "stream_executive_kpis": feed_sql.STREAM_EXECUTIVE_KPIS_SQL,
+    "stream_segment_counts": feed_sql.STREAM_SEGMENT_COUNTS_SQL,
     "upsert_dim_customer": feed_sql.UPSERT_DIM_CUSTOMER_SQL,
     "upsert_dim_date": feed_sql.UPSERT_DIM_DATE_SQL,
     "ingest_csv_exports": csv_exports_sql.INGEST_CSV_EXPORTS_SQL,

@@ -560,6 +560,13 @@ def stream_executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart.current(spark, loader.state_root)
 
 
+def stream_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep RFM segment counts current over extracts and feed."""
+    mart = feed.segment_counts_state(staged_lines(spark, tables_dir))
+    loader = _run_feed(spark, tables_dir, "stream_segment_counts", [mart])
+    return mart.current(spark, loader.state_root)
+
+
 def feed_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-delivery profile of the raw feed, computed as the stream is read."""
     out = _job_dir(spark, tables_dir, "feed_batch_profile")

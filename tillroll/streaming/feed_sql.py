@@ -5,7 +5,13 @@ these state the streams' results as one-off queries over ``line_feed``.
 """
 
 from tillroll.operators.cleaning_sql import RAW_SELECT, TS_SHAPE, clean_lines_cte
-from tillroll.operators.marts_sql import dim_customer_sql, dim_date_sql, executive_kpis_sql, monthly_revenue_sql
+from tillroll.operators.marts_sql import (
+    customer_rfm_sql,
+    dim_customer_sql,
+    dim_date_sql,
+    executive_kpis_sql,
+    monthly_revenue_sql,
+)
 
 STAGING = (
     "invoice_no, stock_code, description, quantity, invoice_date, invoice_month, unit_price, customer_id, "
@@ -36,6 +42,10 @@ STREAM_MONTHLY_REVENUE_SQL = monthly_revenue_sql(UNION_LINES_CTE)
 
 STREAM_EXECUTIVE_KPIS_SQL = executive_kpis_sql(UNION_LINES_CTE)
 
+STREAM_SEGMENT_COUNTS_SQL = f"""
+SELECT customer_segment, count(*) AS customers FROM ({customer_rfm_sql(UNION_LINES_CTE)}) GROUP BY 1
+"""
+
 STREAM_DAILY_SALES_SQL = f"""
 WITH {FEED_LINES_CTE}
 SELECT CAST(invoice_date AS DATE) AS sales_date,
