@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import cleaning, marts, profiling, quality
+from tillroll.operators import cleaning, marts, profiling, quality, trends
 from tillroll.streaming import feed
 
 
@@ -43,6 +43,24 @@ def test_product_and_country_revenue_sum_to_total(lines):
     assert customers == kpi["total_revenue_customer_attributed"]
 
 
+def test_monthly_trend_sums_to_product_totals(lines):
+    trend = trends.product_monthly_trend(lines).groupBy("stock_code").agg(
+        F.sum("total_revenue").alias("revenue"),
+        F.sum("total_quantity").alias("quantity"),
+        F.sum("total_lines").alias("lines"),
+        F.sum("canceled_lines").alias("canceled"),
+    )
+    products = marts.product_performance(lines)
+    joined = products.join(trend, products.stock_code.eqNullSafe(trend.stock_code), "full")
+    bad = joined.where(
+        ~F.col("total_revenue").eqNullSafe(F.col("revenue"))
+        | ~F.col("total_quantity").eqNullSafe(F.col("quantity"))
+        | ~F.round(F.col("canceled") * 100 / F.col("lines"), 4).eqNullSafe(F.col("cancellation_rate"))
+    )
+    assert bad.count() == 0
+    assert trend.agg(F.sum("lines")).first()[0] == lines.count()
+
+
 def test_results_do_not_depend_on_partitioning(spark, tables):
     raw = spark.read.parquet(f"{tables}/retail_lines.parquet")
     one = cleaning.clean_transactions(raw.coalesce(1))
