@@ -61,6 +61,13 @@ def test_monthly_trend_sums_to_product_totals(lines):
     assert trend.agg(F.sum("lines")).first()[0] == lines.count()
 
 
+def test_shared_customer_orders_give_the_same_marts(lines):
+    orders = marts.customer_orders(lines)
+    for build in (marts.customer_rfm, marts.revenue_at_risk):
+        a, b = build(lines), build(lines, orders=orders)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_results_do_not_depend_on_partitioning(spark, tables):
     raw = spark.read.parquet(f"{tables}/retail_lines.parquet")
     one = cleaning.clean_transactions(raw.coalesce(1))

@@ -203,7 +203,10 @@ def risk_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def winback_list(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The top at-risk customers by historical revenue with their RFM segment."""
     lines = materialize(staged_lines(spark, tables_dir))
-    return reports.winback_list(marts.revenue_at_risk(lines), marts.customer_rfm(lines), k)
+    orders = materialize(marts.customer_orders(lines))
+    return reports.winback_list(
+        marts.revenue_at_risk(lines, orders=orders), marts.customer_rfm(lines, orders=orders), k
+    )
 
 
 def top_products(spark: SparkSession, tables_dir: str, k: int = 15, exclude=None) -> DataFrame:
@@ -238,10 +241,11 @@ def campaign_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five revenue-impact estimates, each a base amount times a low and a high rate."""
     lines = materialize(staged_lines(spark, tables_dir))
+    orders = materialize(marts.customer_orders(lines))
     return reports.impact_scenarios(
-        marts.revenue_at_risk(lines),
-        marts.customer_rfm(lines),
-        marts.customer_orders(lines),
+        marts.revenue_at_risk(lines, orders=orders),
+        marts.customer_rfm(lines, orders=orders),
+        orders,
         marts.executive_kpis(lines),
         marts.product_performance(lines),
         marts.country_performance(lines),
@@ -267,13 +271,14 @@ def segment_shifts(spark: SparkSession, tables_dir: str, before=None, after=None
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per identified customer across every customer-level table."""
     lines = materialize(staged_lines(spark, tables_dir))
-    rfm = marts.customer_rfm(lines)
+    orders = materialize(marts.customer_orders(lines))
+    rfm = marts.customer_rfm(lines, orders=orders)
     playbook = read_table(spark, tables_dir, "campaign_playbook")
     return reports.customer_360(
         dimensions.dim_customer(lines),
-        marts.customer_orders(lines),
+        orders,
         rfm,
-        marts.revenue_at_risk(lines),
+        marts.revenue_at_risk(lines, orders=orders),
         reports.campaign_audiences(rfm, playbook),
     )
 
@@ -384,7 +389,11 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-mart checks: RFM and at-risk figures agree with customer orders and KPIs."""
+    """Cross-mart checks: RFM and at-risk figures agree with customer orders and KPIs.
+
+    Each mart aggregates the lines on its own here (no shared orders), so the
+    checks compare independent computations.
+    """
     lines = materialize(staged_lines(spark, tables_dir))
     return quality.reconcile_marts(
         marts.customer_orders(lines), marts.customer_rfm(lines), marts.revenue_at_risk(lines), marts.executive_kpis(lines)

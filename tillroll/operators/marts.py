@@ -204,8 +204,15 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     )
 
 
-def _orders_with_as_of(lines: DataFrame, as_of: AsOf) -> DataFrame:
-    orders = customer_orders(up_to(lines, as_of))
+def _orders_with_as_of(lines: DataFrame, as_of: AsOf, orders: DataFrame | None = None) -> DataFrame:
+    """Customer orders up to ``as_of`` with the days each customer has been idle.
+
+    ``orders`` may hold :func:`customer_orders` of all ``lines``, already
+    built; with the default as-of date every line is in scope, so it is used
+    instead of a second scan and shuffle of the lines per customer.
+    """
+    if orders is None or as_of is not None:
+        orders = customer_orders(up_to(lines, as_of))
     day = F.broadcast(as_of_frame(lines, as_of))
     return orders.crossJoin(day).withColumn(
         "days_idle", F.datediff(F.col("as_of"), F.col("last_order_date"))
@@ -222,16 +229,21 @@ def segment_of(r: Column, f: Column, m: Column, rules=None) -> Column:
 
 
 def customer_rfm(
-    lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFAULTS, rules=None
+    lines: DataFrame,
+    as_of: AsOf = None,
+    settings: Settings = DEFAULTS,
+    rules=None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Recency, frequency and monetary quintiles and a named segment per valid customer.
 
     Quintiles break ties by customer id; 5 is always best (recent, frequent,
     high spend). ``rules`` replaces the segment rules: ``(name, rule(r, f, m))``
-    pairs checked in order.
+    pairs checked in order. ``orders`` optionally passes the customer orders
+    mart of the same lines, built once and shared.
     """
     base = materialize(
-        _orders_with_as_of(lines, as_of).select(
+        _orders_with_as_of(lines, as_of, orders).select(
             "customer_id",
             F.col("days_idle").alias("recency_days"),
             F.col("total_orders").alias("frequency_orders"),
@@ -264,13 +276,16 @@ def inactivity_tier(days: Column, settings: Settings = DEFAULTS) -> Column:
     return expr
 
 
-def revenue_at_risk(lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_at_risk(
+    lines: DataFrame, as_of: AsOf = None, settings: Settings = DEFAULTS, orders: DataFrame | None = None
+) -> DataFrame:
     """Top-revenue-quartile customers idle for at least 90 days, with tier and recoverable revenue.
 
     The quartile is taken over all valid customers before the idle filter.
+    ``orders`` optionally passes the customer orders mart of the same lines.
     """
     base = materialize(
-        _orders_with_as_of(lines, as_of).select(
+        _orders_with_as_of(lines, as_of, orders).select(
             "customer_id", "last_order_date", "days_idle", "total_revenue"
         )
     )

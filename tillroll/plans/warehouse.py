@@ -32,16 +32,19 @@ from tillroll.sources.staged_csv import write_lines_csv
 
 WAREHOUSE_CONF = "tillroll.warehouse.dir"
 
-MART_BUILDERS: dict[str, Callable[[DataFrame, Settings], DataFrame]] = {
-    "mart_executive_kpis": lambda lines, s: marts.executive_kpis(lines, None, s),
-    "mart_monthly_revenue": lambda lines, s: marts.monthly_revenue(lines),
-    "mart_customer_orders": lambda lines, s: marts.customer_orders(lines),
-    "mart_cohort_retention": lambda lines, s: marts.cohort_retention(lines),
-    "mart_customer_rfm": lambda lines, s: marts.customer_rfm(lines, None, s),
-    "mart_revenue_at_risk": lambda lines, s: marts.revenue_at_risk(lines, None, s),
-    "mart_product_performance": lambda lines, s: marts.product_performance(lines),
-    "mart_country_performance": lambda lines, s: marts.country_performance(lines),
+# Each builder takes the staging lines, the settings and the customer orders
+# mart when it has already been written in the same build (else None).
+MART_BUILDERS: dict[str, Callable[[DataFrame, Settings, DataFrame | None], DataFrame]] = {
+    "mart_executive_kpis": lambda lines, s, orders: marts.executive_kpis(lines, None, s),
+    "mart_monthly_revenue": lambda lines, s, orders: marts.monthly_revenue(lines),
+    "mart_customer_orders": lambda lines, s, orders: marts.customer_orders(lines),
+    "mart_cohort_retention": lambda lines, s, orders: marts.cohort_retention(lines),
+    "mart_customer_rfm": lambda lines, s, orders: marts.customer_rfm(lines, None, s, orders=orders),
+    "mart_revenue_at_risk": lambda lines, s, orders: marts.revenue_at_risk(lines, None, s, orders=orders),
+    "mart_product_performance": lambda lines, s, orders: marts.product_performance(lines),
+    "mart_country_performance": lambda lines, s, orders: marts.country_performance(lines),
 }
+ORDERS_MART = "mart_customer_orders"
 ALL_MARTS = list(MART_BUILDERS)
 BASE_TABLES = ["raw_online_retail", "stg_transactions", "dim_date", "dim_customer"]
 
@@ -102,11 +105,21 @@ def stage_lines(raw: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -
 def build_marts(
     lines: DataFrame, warehouse: str, chosen: list[str] | None = None, settings: Settings = DEFAULTS
 ) -> list[str]:
+    """Write the chosen marts from staging lines; return their names in the order given.
+
+    The customer orders mart, when chosen, is written first and read back, so
+    the RFM and at-risk marts score customers from it instead of aggregating
+    all lines per customer again.
+    """
     chosen = ALL_MARTS if chosen is None else list(chosen)
     for name in chosen:
         if name not in MART_BUILDERS:
             raise ValueError(f"unknown mart: {name}")
-        write_table(MART_BUILDERS[name](lines, settings), table_path(warehouse, name))
+    orders = None
+    for name in sorted(chosen, key=lambda n: n != ORDERS_MART):
+        write_table(MART_BUILDERS[name](lines, settings, orders), table_path(warehouse, name))
+        if name == ORDERS_MART:
+            orders = read_warehouse_table(lines.sparkSession, warehouse, name)
     return chosen
 
 
