@@ -325,6 +325,7 @@ def _built_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Staging, dimensions and the eight marts under defaults, keyed by table name."""
     raw = retail_lines(spark, tables_dir)
     lines = materialize(cleaning.clean_transactions(raw))
+    orders = materialize(marts.customer_orders(lines))
     return {
         "raw": raw,
         "stg_transactions": lines,
@@ -332,10 +333,10 @@ def _built_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
         "dim_customer": dimensions.dim_customer(lines),
         "mart_executive_kpis": marts.executive_kpis(lines),
         "mart_monthly_revenue": marts.monthly_revenue(lines),
-        "mart_customer_orders": marts.customer_orders(lines),
+        "mart_customer_orders": orders,
         "mart_cohort_retention": marts.cohort_retention(lines),
-        "mart_customer_rfm": marts.customer_rfm(lines),
-        "mart_revenue_at_risk": marts.revenue_at_risk(lines),
+        "mart_customer_rfm": marts.customer_rfm(lines, orders=orders),
+        "mart_revenue_at_risk": marts.revenue_at_risk(lines, orders=orders),
         "mart_product_performance": marts.product_performance(lines),
         "mart_country_performance": marts.country_performance(lines),
     }
