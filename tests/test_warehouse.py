@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.ledger import ledger
+from tillroll.operators import cleaning, marts
 from tillroll.operators.quality import QualityCheckFailed
 from tillroll.plans import warehouse
 
@@ -28,6 +29,17 @@ def test_build_twice_replaces(spark, scratch_dir):
     assert "loaded_at" not in spark.read.parquet(f"{scratch_dir}/dim_date").columns
 
 
+def test_marts_scored_from_the_written_orders_mart(spark, scratch_dir):
+    lines = cleaning.clean_transactions(ledger(spark))
+    chosen = ["mart_customer_rfm", "mart_revenue_at_risk", "mart_customer_orders"]
+    assert warehouse.build_marts(lines, scratch_dir, chosen) == chosen
+    for name, build in [("mart_customer_rfm", marts.customer_rfm), ("mart_revenue_at_risk", marts.revenue_at_risk)]:
+        written = spark.read.parquet(f"{scratch_dir}/{name}").drop("loaded_at")
+        assert report(written) == report(build(lines))
+    with pytest.raises(ValueError):
+        warehouse.build_marts(lines, scratch_dir, ["mart_unknown"])
+
+
 def test_validation_passes_with_right_expectations_and_fails_otherwise(spark, scratch_dir):
     raw = ledger(spark)
     built = dict(report(warehouse.build_warehouse(raw, scratch_dir)))
