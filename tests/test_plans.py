@@ -1,6 +1,7 @@
 """Plan shape: no Python evaluation, pruned scans, and no global window over lines."""
 
 import json
+import re
 
 import pytest
 
@@ -21,7 +22,7 @@ def global_windows(df) -> int:
 @pytest.mark.parametrize(
     "name",
     ["clean_transactions", "executive_kpis", "monthly_revenue", "cohort_retention", "product_performance",
-     "country_performance", "dim_customer", "customer_orders"],
+     "country_performance", "dim_customer", "customer_orders", "product_monthly_trend"],
 )
 def test_no_python_and_no_single_partition(spark, data_dir, name):
     text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
@@ -49,3 +50,20 @@ def test_ranked_marts_avoid_global_windows(spark, data_dir):
     for name in ["customer_rfm", "revenue_at_risk", "pareto_curve"]:
         assert not global_windows(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")), name
     spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+def test_monthly_trend_window_shuffles_monthly_rows(spark, data_dir):
+    # From the root down: the per-product window, its shuffle by stock code
+    # alone, the final (stock code, month) aggregate, that aggregate's shuffle
+    # and its partial half, so the window's shuffle carries monthly rows.
+    df = jobs.product_monthly_trend(spark, f"{data_dir}/sf0.001")
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [
+        r"\+- Window \[lag\(invoice_month",
+        r"Exchange hashpartitioning\(stock_code#\d+, \d+\)",
+        r"HashAggregate\(keys=\[stock_code#\d+, invoice_month#\d+\], functions=\[sum",
+        r"Exchange hashpartitioning\(stock_code#\d+, invoice_month#\d+, \d+\)",
+        r"HashAggregate\(keys=\[stock_code#\d+, invoice_month#\d+\], functions=\[partial_sum",
+    ]
+    found = [next(i for i, line in enumerate(lines) if re.search(step, line)) for step in steps]
+    assert found == sorted(found)
