@@ -55,10 +55,11 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     originals = given.select("id", F.explode(F.concat(own, F.coalesce(whole, F.array().cast("array<binary>")))).alias("digest"))
     originals = originals.groupBy("digest").agg(F.min("id").alias("parent"))
 
-    found = [
-        F.transform(F.filter(x, lambda p: p != ""), lambda p, k=k: F.struct(F.lit(-k).alias("level"), F.length(p).alias("size"), digest(p).alias("digest")))
-        for k, x in enumerate(levels, 1)
-    ]
+    def passages(level: int) -> Column:
+        seen = F.filter(levels[level - 1], lambda x: x != "")
+        return F.transform(seen, lambda x: F.struct(F.lit(-level).alias("level"), F.length(x).alias("size"), digest(x).alias("digest")))
+
+    found = [passages(k) for k in range(1, QUOTE_LEVELS + 1)]
     context = F.when(nested[0] != "", F.array(F.struct(F.lit(0).alias("level"), F.length(nested[0]).alias("size"), digest(nested[0], nested[1]).alias("digest"))))
     quotes = given.where(F.col("text").rlike("(?m)^>")).select("id", F.inline(F.concat(F.coalesce(context, F.filter(found[0], lambda x: F.lit(False))), *found)))
     linked = quotes.join(originals, "digest").where("parent < id")
