@@ -7,8 +7,9 @@ Two documents link when their sets' Jaccard similarity reaches a threshold.
 With shingles in one order, rare ones first, sets that link share one of their
 first shingles. Documents with the same size and the same first shingles form a
 group, and only groups are paired. Two rounds find all components without listing
-all pairs of a large group of copies: the first compares neighbours by size, the
-second every remaining pair of documents that are not yet in one component.
+all pairs of a large group of copies: the first compares groups that stand beside
+each other by size, the second every remaining pair of documents that are not yet
+in one component and share enough first shingles to link.
 
 NULL and wordless texts have no shingles and link with nothing.
 """
@@ -24,12 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.sampling import join_list
 from tillroll.llm.text_arrays import NOT_SPACE, find_words, text_slices, window_hashes
 from tillroll.session import materialize, scratch_path
 
 SHINGLE_WORDS = 5
 FREQUENT_KEPT = 200_000
 COUNTED_AT_ONCE = 1 << 21
+SKETCH = 16
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -76,7 +79,7 @@ def _shared_at_least(size: Column | int, other: Column | int, percent: int) -> C
 
 
 def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Size, digest, group and first shingles of every document's set.
+    """Size, digest, group, lowest hashes (a sketch) and first shingles of every document's set.
 
     Each task lists the first shingles of a group once, however many copies it meets.
     """
@@ -87,7 +90,7 @@ def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
         frequent, times = broadcast.value
         listed: set[int] = set()
         for batch in batches:
-            sizes, digests, groups, prefixes = [], [], [], []
+            sizes, digests, groups, sketches, prefixes = [], [], [], [], []
             for own in shingle_sets(batch.column(1), width):
                 n = len(own)
                 first = own[:0]
@@ -101,13 +104,15 @@ def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 groups.append(group)
+                sketches.append(own[:SKETCH])
                 prefixes.append(None if group in listed or not n else first)
                 listed.add(group)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, [key, "size", "digest", "group", "first"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.int64())]
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, prefixes)]
+            yield pa.RecordBatch.from_arrays(columns, [key, "size", "digest", "group", "sketch", "first"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(describe, f"`{key}` {kind}, size long, digest binary, group long, first array<long>")
+    return docs.select(key, text).mapInArrow(describe, f"`{key}` {kind}, size long, digest binary, group long, sketch array<long>, first array<long>")
 
 
 def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -138,23 +143,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     path = scratch_path(spark, "near-duplicates")
     profiles(docs, key, text, width, percent).withColumnRenamed(key, "node").write.parquet(f"{path}/profiles")
     profile = spark.read.parquet(f"{path}/profiles")
-    same_set = profile.where("size > 0").groupBy("size", "digest", "group").agg(F.min("node").alias("node"))
+    same_set = profile.where("size > 0").groupBy("size", "digest", "group").agg(F.min("node").alias("node"), F.first("sketch").alias("sketch"))
     same_set.write.parquet(f"{path}/sets")
     members = spark.read.parquet(f"{path}/sets").select("node", "group", "size")
 
-    # First shingles that several groups share, with the group before by size.
+    # First shingles that several groups share, with the group before by size if it can hold a link.
     postings = profile.where("first is not null").select("group", "size", F.posexplode("first").alias("place", "shingle"))
     postings = postings.repartition("shingle").groupBy("shingle", "group", "size", "place").agg(F.lit(1).alias("_one"))
     line = Window.partitionBy("shingle").orderBy("size", "group")
-    postings = postings.select("shingle", "group", "size", "place", F.lag("group").over(line).alias("before"), F.lead("group").over(line).alias("after"))
-    postings.where("before is not null or after is not null").drop("after").write.parquet(f"{path}/shared")
+    beside = {"before": F.lag("group").over(line), "after": F.lead("group").over(line), "smaller": F.lag("size").over(line)}
+    postings = postings.withColumns(beside).where("before is not null or after is not null")
+    near = F.when(F.col("smaller") * 100 >= F.col("size") * percent, F.col("before"))
+    postings.select("shingle", "group", "size", "place", near.alias("before")).write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
     beside = members.withColumn("beside", F.lag("node").over(Window.partitionBy("group").orderBy("node")))
     inner = beside.where("beside is not null").select(F.col("node").alias("a"), F.col("beside").alias("b"))
-    one = members.groupBy("group").agg(F.min("node").alias("node"))
+    # Copies have most of their lowest hashes in common; pairs without are left to the second round.
+    one = spark.read.parquet(f"{path}/sets").groupBy("group").agg(F.min_by(F.struct("node", "sketch"), "node").alias("of"))
     outer = shared.where("before is not null").select("group", "before").distinct()
-    outer = outer.join(one.withColumnRenamed("node", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("node").alias("b")), "before")
+    outer = outer.join(one.withColumnRenamed("of", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("of").alias("b")), "before")
+    outer = outer.where(2 * F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.least(F.size("a.sketch"), F.size("b.sketch"))).select("a.node", "b.node")
 
     @F.arrow_udf("binary")
     def packed_set(column: pa.Array) -> pa.Array:
@@ -162,29 +171,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     several = beside.where("beside is not null").select("group")
     wanted = members.join(shared.select("group").union(several).distinct(), "group", "left_semi").select("node")
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("_text")).join(wanted, "node", "left_semi")
+    texts = join_list(docs.select(F.col(key).alias("node"), F.col(text).alias("_text")), wanted, "node", "left_semi")
     texts.select("node", packed_set("_text").alias("shingles")).dropDuplicates(["node"]).write.parquet(f"{path}/shingles")
     sets = spark.read.parquet(f"{path}/shingles")
 
-    links = materialize(linked(sets, inner.union(outer.select("a", "b")).distinct(), percent))
+    links = materialize(linked(sets, inner.union(outer).distinct(), percent))
     labels = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     labels = materialize(labels)
 
-    # Pairs of different components that share a first shingle or a group, and whose sizes and places allow a link.
-    seats = shared.drop("before").join(labels.select("group", "component").distinct(), "group")
+    # Pairs of different components whose sizes allow a link and that share enough first shingles:
+    # all others they could share are behind the first ones of one of them.
+    seats = shared.drop("before", "place").join(labels.select("group", "component").distinct(), "group")
     mixed = seats.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     seats = materialize(seats.join(mixed.select("shingle"), "shingle"))
     sides = seats.select("shingle", "component").distinct()
     meet = sides.withColumnRenamed("component", "component_a").join(sides.withColumnRenamed("component", "component_b"), "shingle").where("component_a <> component_b")
-    a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size", "place"))) for side in "ab")
-    least = _shared_at_least(F.col("size_a"), F.col("size_b"), percent)
-    possible = (
-        (F.col("size_b") <= F.col("size_a"))
-        & (F.col("size_b") * 100 >= F.col("size_a") * percent)
-        & (F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) >= least)
-    )
-    apart = meet.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(possible)
-    apart = apart.select("group_a", "component_a", "group_b", "component_b").distinct()
+    a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size"))) for side in "ab")
+    fits = (F.col("size_b") <= F.col("size_a")) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
+    apart = meet.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(fits)
+    apart = apart.groupBy("group_a", "component_a", "size_a", "group_b", "component_b", "size_b").agg(F.count("*").alias("shared"))
+    behind = F.ceil(F.col("size_a") * percent / 100 - 1e-9) - 1
+    apart = apart.where(F.col("shared") + behind >= _shared_at_least(F.col("size_a"), F.col("size_b"), percent))
     in_a, in_b = (labels.select(*(F.col(c).alias(f"{c}_{side}") for c in ("group", "component")), F.col("node").alias(side)) for side in "ab")
     across = apart.join(in_a, ["group_a", "component_a"]).join(in_b, ["group_b", "component_b"]).select("a", "b")
     within = in_a.join(in_b, (F.col("group_a") == F.col("group_b")) & (F.col("component_a") < F.col("component_b"))).select("a", "b")

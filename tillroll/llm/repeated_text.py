@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.sampling import join_list
 from tillroll.llm.suffix_array import suffix_array
 from tillroll.llm.text_arrays import SpanHasher, text_slices
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 
 WIDTH = 200
 ANCHOR_BYTES = 32
@@ -186,7 +187,7 @@ def _cut_spans(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         return pa.array(rows, pa.list_(kind))
 
     pieces = wanted.groupBy("node", "part").agg(F.collect_list(F.struct("anchor", "span", "first", "strings", "distance")).alias("pieces"))
-    return texts.join(pieces, ["node", "part"]).select(F.explode(cut("text", "pieces")).alias("piece")).select("piece.*")
+    return join_list(texts, materialize(pieces), ["node", "part"], entries="pieces").select(F.explode(cut("text", "pieces")).alias("piece")).select("piece.*")
 
 
 def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
@@ -223,7 +224,7 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     copies = digests.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
     copied = digests.join(copies, "digest").select("node", "part", F.lit(0).cast("long").alias("low"), F.col("bytes").alias("high"))
     ranges = parts.union(wholes).union(copied).groupBy("node", "part").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    return texts.join(ranges, ["node", "part"], "left").select(F.col("node").alias(key), F.col("text").alias(text), "ranges")
+    return join_list(texts, materialize(ranges), ["node", "part"], "left", entries="ranges").select(F.col("node").alias(key), F.col("text").alias(text), "ranges")
 
 
 def _kept(data: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:

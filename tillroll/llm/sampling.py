@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of rows to fit classifiers on, and fixed folds."""
+"""Fixed folds, bounded samples of rows to fit classifiers on, and joins of texts with short lists."""
 
 from __future__ import annotations
 
@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_ROWS = 1_000_000
+
+
+def join_list(texts: DataFrame, listed: DataFrame, on: str | list[str], how: str = "inner", entries: str | None = None) -> DataFrame:
+    """Join texts with short rows, which may hold one array, ``entries``.
+
+    Up to a million rows and entries go to all tasks, so texts stay where they are; else both move.
+    """
+    size = listed.agg(F.sum(F.size(entries) + 1 if entries else F.lit(1))).first()[0] or 0
+    return texts.join(F.broadcast(listed) if size <= BROADCAST_ROWS else listed, on, how)
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold a row belongs to, by the CRC-32 of its key as text."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))
