@@ -6,10 +6,10 @@ Two documents link when their sets' Jaccard similarity reaches a threshold.
 
 With shingles in one order, rare ones first, sets that link share one of their
 first shingles. Documents with the same size and the same first shingles form a
-group, and only groups are paired. Two rounds find all components without listing
-all pairs of a large group of copies: the first compares groups that stand beside
-each other by size, the second every remaining pair of documents that are not yet
-in one component and share enough first shingles to link.
+group, and only groups are paired. To find all components without listing all pairs
+of a large group of copies, a few rounds first compare groups that stand beside each
+other in an order by rough size. The last round compares every remaining pair of
+documents that are not in one component and share enough first shingles to link.
 
 NULL and wordless texts have no shingles and link with nothing.
 """
@@ -33,6 +33,7 @@ SHINGLE_WORDS = 5
 FREQUENT_KEPT = 200_000
 COUNTED_AT_ONCE = 1 << 21
 SKETCH = 16
+NEIGHBOUR_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -115,8 +116,28 @@ def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
     return docs.select(key, text).mapInArrow(describe, f"`{key}` {kind}, size long, digest binary, group long, sketch array<long>, first array<long>")
 
 
+def set_bits(own: np.ndarray) -> bytes:
+    """A set's size, then one bit for each of 4096 hash values that occur in it.
+
+    Where the bits of two sets differ, an element of one isn't in the other.
+    """
+    bits = np.zeros(4096, np.uint8)
+    bits[own & 4095] = 1
+    return len(own).to_bytes(8, "little") + np.packbits(bits).tobytes()
+
+
 def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) whose sets reach the threshold, counted exactly."""
+    """Those ``pairs`` (a, b) whose sets reach the threshold, counted exactly.
+
+    Pairs whose bits differ too often are dropped before whole sets move.
+    """
+
+    @F.arrow_udf("boolean")
+    def possible(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, 520) for x in (left, right))
+        size = (a[:, :8].copy().view(np.int64) + b[:, :8].copy().view(np.int64)).ravel()
+        apart = np.bitwise_count(a[:, 8:] ^ b[:, 8:]).sum(1, dtype=np.int64)
+        return pa.array((100 + percent) * apart <= (100 - percent) * size)
 
     @F.arrow_udf("boolean")
     def reach(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -128,9 +149,26 @@ def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             found.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(found, pa.bool_())
 
-    held = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_left")), "a")
-    held = held.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_right")), "b")
-    return held.where(reach("_left", "_right")).select("a", "b")
+    for column, test in (("bits", possible), ("shingles", reach)):
+        ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b"))
+        held = join_list(sets.select("node", column), ends, "node").groupBy("a", "b")
+        pairs = held.agg(F.min_by(column, "node").alias("_left"), F.max_by(column, "node").alias("_right")).where(test("_left", "_right")).select("a", "b")
+    return pairs
+
+
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, group, component) after joining the components that ``links`` (a, b) connect."""
+    links, component = materialize(links), labels.select("node", "component")
+    bridges = links.join(component.toDF("a", "low"), "a").join(component.toDF("b", "high"), "b").select(F.col("low").alias("a"), F.col("high").alias("b"))
+    joined = connected_components(bridges).toDF("component", "whole")
+    return materialize(labels.join(joined, "component", "left").select("node", "group", F.coalesce("whole", "component").alias("component")))
+
+
+def _mixed_seats(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """First shingles by group and component, where several components share the shingle."""
+    seats = shared.join(labels.select("group", "component").distinct(), "group")
+    mixed = seats.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return materialize(seats.join(mixed.select("shingle"), "shingle"))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = 80) -> DataFrame:
@@ -145,45 +183,45 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     profile = spark.read.parquet(f"{path}/profiles")
     same_set = profile.where("size > 0").groupBy("size", "digest", "group").agg(F.min("node").alias("node"), F.first("sketch").alias("sketch"))
     same_set.write.parquet(f"{path}/sets")
-    members = spark.read.parquet(f"{path}/sets").select("node", "group", "size")
-
-    # First shingles that several groups share, with the group before by size if it can hold a link.
-    postings = profile.where("first is not null").select("group", "size", F.posexplode("first").alias("place", "shingle"))
-    postings = postings.repartition("shingle").groupBy("shingle", "group", "size", "place").agg(F.lit(1).alias("_one"))
-    line = Window.partitionBy("shingle").orderBy("size", "group")
-    beside = {"before": F.lag("group").over(line), "after": F.lead("group").over(line), "smaller": F.lag("size").over(line)}
-    postings = postings.withColumns(beside).where("before is not null or after is not null")
-    near = F.when(F.col("smaller") * 100 >= F.col("size") * percent, F.col("before"))
-    postings.select("shingle", "group", "size", "place", near.alias("before")).write.parquet(f"{path}/shared")
-    shared = spark.read.parquet(f"{path}/shared")
+    members = spark.read.parquet(f"{path}/sets")
 
-    beside = members.withColumn("beside", F.lag("node").over(Window.partitionBy("group").orderBy("node")))
-    inner = beside.where("beside is not null").select(F.col("node").alias("a"), F.col("beside").alias("b"))
-    # Copies have most of their lowest hashes in common; pairs without are left to the second round.
-    one = spark.read.parquet(f"{path}/sets").groupBy("group").agg(F.min_by(F.struct("node", "sketch"), "node").alias("of"))
-    outer = shared.where("before is not null").select("group", "before").distinct()
-    outer = outer.join(one.withColumnRenamed("of", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("of").alias("b")), "before")
-    outer = outer.where(2 * F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.least(F.size("a.sketch"), F.size("b.sketch"))).select("a.node", "b.node")
+    postings = profile.where("first is not null").select("group", "size", F.explode("first").alias("shingle"))
+    postings = postings.repartition("shingle").groupBy("shingle", "group", "size").agg(F.lit(1).alias("_one"))
+    line = Window.partitionBy("shingle").orderBy("group")
+    several = postings.withColumns({"before": F.lag("group").over(line), "after": F.lead("group").over(line)}).where("before is not null or after is not null")
+    several.select("shingle", "group", "size").write.parquet(f"{path}/shared")
+    shared = spark.read.parquet(f"{path}/shared")
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("shingles binary, bits binary")
     def packed_set(column: pa.Array) -> pa.Array:
-        return pa.array([x.tobytes() for x in shingle_sets(column, width)], pa.binary())
+        own = list(shingle_sets(column, width))
+        return pa.StructArray.from_arrays([pa.array([x.tobytes() for x in own], pa.binary()), pa.array([set_bits(x) for x in own], pa.binary())], ["shingles", "bits"])
 
-    several = beside.where("beside is not null").select("group")
-    wanted = members.join(shared.select("group").union(several).distinct(), "group", "left_semi").select("node")
+    crowded = members.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
+    wanted = materialize(members.join(shared.select("group").union(crowded.select("group")).distinct(), "group", "left_semi").select("node"))
     texts = join_list(docs.select(F.col(key).alias("node"), F.col(text).alias("_text")), wanted, "node", "left_semi")
-    texts.select("node", packed_set("_text").alias("shingles")).dropDuplicates(["node"]).write.parquet(f"{path}/shingles")
+    texts.select("node", packed_set("_text").alias("packed")).select("node", "packed.*").write.parquet(f"{path}/shingles")
     sets = spark.read.parquet(f"{path}/shingles")
 
-    links = materialize(linked(sets, inner.union(outer).distinct(), percent))
-    labels = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labels = materialize(labels)
+    # Neighbours in groups, then neighbours that share a first shingle, each round in another order
+    # of nearly equal sizes. Copies have most of their lowest hashes in common, so others wait.
+    inner = members.select("node", F.lag("node").over(Window.partitionBy("group").orderBy("node")).alias("beside")).where("beside is not null")
+    labels = members.select("node", "group", F.col("node").alias("component"))
+    labels = _merged(labels, linked(sets, inner.toDF("a", "b"), percent))
+    one = materialize(members.groupBy("group").agg(F.min_by(F.struct("node", "sketch"), "node").alias("of")))
+    for turn in range(NEIGHBOUR_ROUNDS):
+        rough = F.col("size") * (1 + F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1000)) * (100 / percent - 1) / 1000)
+        line = Window.partitionBy("shingle").orderBy(rough, "group")
+        seats = _mixed_seats(shared, labels).withColumns({"before": F.lag("group").over(line), "other": F.lag("component").over(line)})
+        pairs = seats.where("other <> component and before <> group").select("group", "before").distinct()
+        pairs = pairs.join(one.withColumnRenamed("of", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("of").alias("b")), "before")
+        alike = 2 * F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.least(F.size("a.sketch"), F.size("b.sketch"))
+        pairs = pairs.where(alike).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+        labels = _merged(labels, linked(sets, pairs, percent))
 
     # Pairs of different components whose sizes allow a link and that share enough first shingles:
     # all others they could share are behind the first ones of one of them.
-    seats = shared.drop("before", "place").join(labels.select("group", "component").distinct(), "group")
-    mixed = seats.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    seats = materialize(seats.join(mixed.select("shingle"), "shingle"))
+    seats = _mixed_seats(shared, labels)
     sides = seats.select("shingle", "component").distinct()
     meet = sides.withColumnRenamed("component", "component_a").join(sides.withColumnRenamed("component", "component_b"), "shingle").where("component_a <> component_b")
     a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size"))) for side in "ab")
@@ -195,14 +233,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     in_a, in_b = (labels.select(*(F.col(c).alias(f"{c}_{side}") for c in ("group", "component")), F.col("node").alias(side)) for side in "ab")
     across = apart.join(in_a, ["group_a", "component_a"]).join(in_b, ["group_b", "component_b"]).select("a", "b")
     within = in_a.join(in_b, (F.col("group_a") == F.col("group_b")) & (F.col("component_a") < F.col("component_b"))).select("a", "b")
-    more = linked(sets, across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), percent)
-
-    component = labels.select("node", "component")
-    bridges = more.join(component.toDF("a", "low"), "a").join(component.toDF("b", "high"), "b").select(F.col("low").alias("a"), F.col("high").alias("b"))
-    joined = connected_components(bridges).toDF("component", "whole")
-    final = labels.join(joined, "component", "left").select("node", F.coalesce("whole", "component").alias("component_id"))
+    pairs = across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    labels = _merged(labels, linked(sets, pairs, percent)).withColumnRenamed("component", "component_id")
 
-    named = spark.read.parquet(f"{path}/sets").join(final, "node").select("size", "digest", "component_id")
+    named = members.drop("group").join(labels, "node").select("size", "digest", "component_id")
     found = profile.select("node", "size", "digest").join(named, ["size", "digest"], "left")
     return found.select(F.col("node").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "node").alias("component_id"))
 
