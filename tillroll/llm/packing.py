@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.text_arrays import text_values
 from tillroll.llm.token_ids import TokenizerFile
 from tillroll.session import scratch_path
 
@@ -158,7 +159,7 @@ def token_pieces(tokenizer: TokenizerFile, text: str, capacity: int = SEQUENCE_T
     @F.arrow_udf("array<struct<length: long, ids_crc32: long>>")
     def cut(column: pa.Array) -> pa.Array:
         sizes, lengths, sums = [0], [], []
-        for ids in tokenizer.encoder().encode(column.to_pylist()):
+        for ids in tokenizer.encoder().encode(text_values(column)):
             ids += END_OF_TEXT.to_bytes(4, "little")
             for low in range(0, len(ids), 4 * capacity):
                 piece = ids[low : low + 4 * capacity]

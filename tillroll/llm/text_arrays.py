@@ -63,6 +63,12 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = SLICE_RO
         first = last
 
 
+def text_values(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column as strings, few at a time in memory."""
+    for low in range(0, len(column), SLICE_ROWS):
+        yield from column.slice(low, SLICE_ROWS).to_pylist()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 class PieceAutomaton:

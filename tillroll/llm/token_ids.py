@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +21,7 @@ RUN = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 SEPARATORS = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-KEPT_RUNS = 400_000
+KEPT_RUNS = 200_000
 
 
 def _byte_letters() -> list[str]:
@@ -57,7 +57,7 @@ class RunEncoder:
             return b"".join([self._part(x) for x in PARTS.findall(run.lower())])
         return np.array(self.library.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
         known = self.runs
         for text in texts:

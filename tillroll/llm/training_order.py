@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.packing import END_OF_TEXT
-from tillroll.llm.text_arrays import mix
+from tillroll.llm.text_arrays import mix, text_values
 from tillroll.llm.token_ids import TokenizerFile
 from tillroll.session import scratch_path
 
@@ -66,8 +66,7 @@ def token_sequences(docs: DataFrame, tokenizer: TokenizerFile, length: int) -> D
 
         for given in batches:
             rows = []
-            ids_of = given.column(0).to_pylist()
-            for at, ids in zip(ids_of, encoder.encode(given.column(1).to_pylist()), strict=True):
+            for at, ids in zip(given.column(0).to_pylist(), encoder.encode(text_values(given.column(1))), strict=True):
                 own, low = np.frombuffer(ids, "<u4").astype("<u2").tobytes() + stop, 0
                 while low < len(own):
                     taken = own[low : low + 2 * length - len(waiting)]
