@@ -13,13 +13,14 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 #: White space as the tokenizers count it; str.split() also splits at SEPARATORS.
 RUN = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 KEPT_RUNS = 200_000
 
@@ -41,7 +42,8 @@ class RunEncoder:
 
         self.library = Tokenizer.from_str(tokenizer_json.decode("utf-8"))
         self.model = self.library.model
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()) or "(?!)")
+        if not all("<" in t.content for t in self.library.get_added_tokens_decoder().values()):
+            raise ValueError("special tokens must hold a '<', which plain runs don't")
         self.runs: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -49,12 +51,14 @@ class RunEncoder:
         ids = self.parts.get(part)
         if ids is None:
             letters = part if part.isascii() else "".join([BYTE_LETTERS[b] for b in part.encode("utf-8")])
-            ids = self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(letters)])
+            tokens = self.model.tokenize(letters)
+            ids = self.parts[part] = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
     def _run(self, run: str) -> bytes:
-        if PLAIN.fullmatch(run) and not self.special.search(run):
-            return b"".join([self._part(x) for x in PARTS.findall(run.lower())])
+        if PLAIN.fullmatch(run):
+            run = run.lower()
+            return self.parts.get(run) or b"".join([self._part(x) for x in PARTS.findall(run)])
         return np.array(self.library.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
