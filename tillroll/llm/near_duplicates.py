@@ -7,9 +7,10 @@ Two documents link when their sets' Jaccard similarity reaches a threshold.
 With shingles in one order, rare ones first, sets that link share one of their
 first shingles. Documents with the same size and the same first shingles form a
 group, and only groups are paired. To find all components without listing all pairs
-of a large group of copies, a few rounds first compare groups that stand beside each
-other in an order by rough size. The last round compares every remaining pair of
-documents that are not in one component and share enough first shingles to link.
+of a large group of copies, each document is first compared with the most typical
+one that shares a first shingle, which has the fewest changes of its own, and then
+with neighbours by size. The last round compares every remaining pair of documents
+that are not in one component and share enough first shingles to link.
 
 NULL and wordless texts have no shingles and link with nothing.
 """
@@ -33,7 +34,6 @@ SHINGLE_WORDS = 5
 FREQUENT_KEPT = 200_000
 COUNTED_AT_ONCE = 1 << 21
 SKETCH = 16
-NEIGHBOUR_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -82,6 +82,8 @@ def _shared_at_least(size: Column | int, other: Column | int, percent: int) -> C
 def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Size, digest, group, lowest hashes (a sketch) and first shingles of every document's set.
 
+    ``typical`` is the number of frequent shingles per thousand.
+
     Each task lists the first shingles of a group once, however many copies it meets.
     """
     frequent, times = frequent_shingles(docs, text, width)
@@ -91,10 +93,10 @@ def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
         frequent, times = broadcast.value
         listed: set[int] = set()
         for batch in batches:
-            sizes, digests, groups, sketches, prefixes = [], [], [], [], []
+            sizes, digests, groups, shares, sketches, prefixes = [], [], [], [], [], []
             for own in shingle_sets(batch.column(1), width):
                 n = len(own)
-                first = own[:0]
+                first, order = own[:0], own[:0]
                 if n:
                     order = np.zeros(n, np.int64)
                     if len(frequent):
@@ -105,15 +107,16 @@ def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 groups.append(group)
+                shares.append(1000 * np.count_nonzero(order) // max(n, 1))
                 sketches.append(own[:SKETCH])
                 prefixes.append(None if group in listed or not n else first)
                 listed.add(group)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.int64())]
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(groups, pa.int64()), pa.array(shares, pa.int64())]
             columns += [pa.array(x, pa.list_(pa.int64())) for x in (sketches, prefixes)]
-            yield pa.RecordBatch.from_arrays(columns, [key, "size", "digest", "group", "sketch", "first"])
+            yield pa.RecordBatch.from_arrays(columns, [key, "size", "digest", "group", "typical", "sketch", "first"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(describe, f"`{key}` {kind}, size long, digest binary, group long, sketch array<long>, first array<long>")
+    return docs.select(key, text).mapInArrow(describe, f"`{key}` {kind}, size long, digest binary, group long, typical long, sketch array<long>, first array<long>")
 
 
 def set_bits(own: np.ndarray) -> bytes:
@@ -185,11 +188,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     same_set.write.parquet(f"{path}/sets")
     members = spark.read.parquet(f"{path}/sets")
 
-    postings = profile.where("first is not null").select("group", "size", F.explode("first").alias("shingle"))
-    postings = postings.repartition("shingle").groupBy("shingle", "group", "size").agg(F.lit(1).alias("_one"))
+    postings = profile.where("first is not null").select("group", "size", "typical", F.explode("first").alias("shingle"))
+    postings = postings.repartition("shingle").groupBy("shingle", "group", "size").agg(F.max("typical").alias("typical"))
     line = Window.partitionBy("shingle").orderBy("group")
     several = postings.withColumns({"before": F.lag("group").over(line), "after": F.lead("group").over(line)}).where("before is not null or after is not null")
-    several.select("shingle", "group", "size").write.parquet(f"{path}/shared")
+    several.select("shingle", "group", "size", "typical").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
     @F.arrow_udf("shingles binary, bits binary")
@@ -203,21 +206,25 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts.select("node", packed_set("_text").alias("packed")).select("node", "packed.*").write.parquet(f"{path}/shingles")
     sets = spark.read.parquet(f"{path}/shingles")
 
-    # Neighbours in groups, then neighbours that share a first shingle, each round in another order
-    # of nearly equal sizes. Copies have most of their lowest hashes in common, so others wait.
+    # Neighbours in groups, then groups with the typical one of each first shingle, then neighbours by
+    # size. Copies have most of their lowest hashes in common; pairs without wait for the last round.
     inner = members.select("node", F.lag("node").over(Window.partitionBy("group").orderBy("node")).alias("beside")).where("beside is not null")
     labels = members.select("node", "group", F.col("node").alias("component"))
     labels = _merged(labels, linked(sets, inner.toDF("a", "b"), percent))
     one = materialize(members.groupBy("group").agg(F.min_by(F.struct("node", "sketch"), "node").alias("of")))
-    for turn in range(NEIGHBOUR_ROUNDS):
-        rough = F.col("size") * (1 + F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1000)) * (100 / percent - 1) / 1000)
-        line = Window.partitionBy("shingle").orderBy(rough, "group")
-        seats = _mixed_seats(shared, labels).withColumns({"before": F.lag("group").over(line), "other": F.lag("component").over(line)})
-        pairs = seats.where("other <> component and before <> group").select("group", "before").distinct()
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where("other.component <> component and other.group <> group").select("group", F.col("other.group").alias("before")).distinct()
         pairs = pairs.join(one.withColumnRenamed("of", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("of").alias("b")), "before")
         alike = 2 * F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.least(F.size("a.sketch"), F.size("b.sketch"))
         pairs = pairs.where(alike).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        labels = _merged(labels, linked(sets, pairs, percent))
+        return _merged(labels, linked(sets, pairs, percent))
+
+    place = F.struct("group", "component")
+    seats = _mixed_seats(shared, labels)
+    labels = compare(seats.join(seats.groupBy("shingle").agg(F.max_by(place, F.struct("typical", "group")).alias("other")), "shingle"))
+    line = Window.partitionBy("shingle").orderBy("size", "group")
+    labels = compare(_mixed_seats(shared, labels).withColumn("other", F.lag(place).over(line)))
 
     # Pairs of different components whose sizes allow a link and that share enough first shingles:
     # all others they could share are behind the first ones of one of them.
@@ -227,7 +234,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size"))) for side in "ab")
     fits = (F.col("size_b") <= F.col("size_a")) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
     apart = meet.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(fits)
-    apart = apart.groupBy("group_a", "component_a", "size_a", "group_b", "component_b", "size_b").agg(F.count("*").alias("shared"))
+    size = shared.groupBy("group").agg(F.first("size").alias("size"))
+    apart = apart.groupBy("group_a", "group_b", "component_a", "component_b").agg(F.count("*").alias("shared"))
+    apart = apart.join(size.toDF("group_a", "size_a"), "group_a").join(size.toDF("group_b", "size_b"), "group_b")
     behind = F.ceil(F.col("size_a") * percent / 100 - 1e-9) - 1
     apart = apart.where(F.col("shared") + behind >= _shared_at_least(F.col("size_a"), F.col("size_b"), percent))
     in_a, in_b = (labels.select(*(F.col(c).alias(f"{c}_{side}") for c in ("group", "component")), F.col("node").alias(side)) for side in "ab")
