@@ -33,7 +33,7 @@ from tillroll.session import materialize, scratch_path
 
 WIDTH = 200
 ANCHOR_BYTES = 32
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 20
 
 
 def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
@@ -141,7 +141,7 @@ def repeated_strings(texts: list[bytes], counts: np.ndarray, distances: np.ndarr
 
 
 def compare_blocks(spans: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For spans sorted by anchor: runs of repeated strings, and all hashes where another block has the anchor too."""
+    """For spans sorted by anchor: runs of repeated strings, and where another block has the anchor too, each string once by hash."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
@@ -151,14 +151,18 @@ def compare_blocks(spans: DataFrame, width: int, block_bytes: int = BLOCK_BYTES)
             anchors, kinds, texts, counts, distances = zip(*waiting)
             data, places, found = repeated_strings(list(texts), np.array(counts), np.array(distances), width)
             hashes = SpanHasher(data)(places, places + width).view(np.int64)
+            told = ~found
+            told[np.unique(hashes, return_index=True)[1]] = True
             ends = np.cumsum(counts).tolist()
             runs, others = [], []
             for anchor, low, high in zip(anchors, [0, *ends], ends):
                 edge = np.diff(np.concatenate([[0], found[low:high], [0]]).astype(np.int8))
                 runs.append([{"low": a, "high": b} for a, b in zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist())])
-                others.append(hashes[low:high] if anchor == earlier or (anchor == anchors[-1] and not last) else None)
+                at = np.flatnonzero(told[low:high]) if anchor == earlier or (anchor == anchors[-1] and not last) else ()
+                others.append([{"low": a, "string": b} for a, b in zip(at.tolist(), hashes[low:high][at].tolist())] if len(at) else None)
             run = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
-            columns = [pa.array(anchors, pa.int64()), pa.array(kinds, pa.int64()), pa.array(runs, run), pa.array(others, pa.list_(pa.int64()))]
+            other = pa.list_(pa.struct([("low", pa.int64()), ("string", pa.int64())]))
+            columns = [pa.array(anchors, pa.int64()), pa.array(kinds, pa.int64()), pa.array(runs, run), pa.array(others, other)]
             return pa.RecordBatch.from_arrays(columns, ["anchor", "span", "runs", "others"])
 
         for batch in batches:
@@ -171,7 +175,7 @@ def compare_blocks(spans: DataFrame, width: int, block_bytes: int = BLOCK_BYTES)
         if waiting:
             yield settle(True)
 
-    return spans.mapInArrow(compare, "anchor long, span long, runs array<struct<low: long, high: long>>, others array<long>")
+    return spans.mapInArrow(compare, "anchor long, span long, runs array<struct<low: long, high: long>>, others array<struct<low: long, string: long>>")
 
 
 def _cut_spans(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -212,7 +216,7 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     compare_blocks(cut.repartition("anchor").sortWithinPartitions("anchor", "span"), width).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
 
-    others = blocks.where("others is not null").select("anchor", "span", F.posexplode("others").alias("low", "string"))
+    others = blocks.where("others is not null").select("anchor", "span", F.inline("others"))
     repeated = others.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
     across = others.join(repeated, "string").select("anchor", "span", "low", (F.col("low") + 1).alias("high"))
     runs = blocks.select("anchor", "span", F.inline("runs")).union(across)
