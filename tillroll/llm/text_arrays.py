@@ -1,7 +1,7 @@
 """Whole columns of text as byte arrays: words, word windows and span hashes.
 
-Tasks that read text in Arrow batches cut each batch into slices of about a
-megabyte and work on all texts of a slice at once. A text is never cut; a long
+Tasks that read text in Arrow batches cut each batch into slices of about
+256 KB and work on all texts of a slice at once. A text is never cut; a long
 one is a slice of its own. NULL counts as the empty text.
 """
 
@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 256
+SLICE_BYTES = 1 << 18
+SLICE_ROWS = 64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -61,6 +61,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES, rows: int = SLICE_RO
         part = offsets[first : last + 1]
         yield TextSlice(first, data[part[0] : part[-1]], part - part[0])
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def text_values(column: pa.Array) -> Iterator[str | None]:

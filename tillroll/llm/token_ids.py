@@ -22,7 +22,7 @@ RUN = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 SEPARATORS = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-KEPT_RUNS = 200_000
+KEPT_RUNS = 120_000
 
 
 def _byte_letters() -> list[str]:
