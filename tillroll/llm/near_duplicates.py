@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.sampling import join_list
-from tillroll.llm.text_arrays import NOT_SPACE, find_words, text_slices, window_hashes
+from tillroll.llm.text_arrays import NOT_SPACE, SLICE_ROWS, find_words, text_slices, window_hashes
 from tillroll.session import materialize, scratch_path
 
 SHINGLE_WORDS = 5
 FREQUENT_KEPT = 200_000
-COUNTED_AT_ONCE = 1 << 21
+COUNTED_AT_ONCE = 1 << 19
 SKETCH = 16
 
 
@@ -48,7 +48,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles and their counts, sorted by shingle.
 
-    Tasks count about two million shingles at a time and report those met three
+    Tasks count about half a million shingles at a time and report those met three
     times or more. The counts only order shingles, so being a little low is harmless.
     """
 
@@ -129,6 +129,20 @@ def set_bits(own: np.ndarray) -> bytes:
     return len(own).to_bytes(8, "little") + np.packbits(bits).tobytes()
 
 
+def packed_sets(texts: DataFrame, width: int) -> DataFrame:
+    """The whole sets (``shingles``) and their ``bits`` of texts (node, text), few at a time in memory."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(low, SLICE_ROWS)
+                own = list(shingle_sets(part.column(1), width))
+                columns = [part.column(0), pa.array([x.tobytes() for x in own], pa.binary()), pa.array([set_bits(x) for x in own], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "bits"])
+
+    return texts.mapInArrow(pack, f"node {texts.schema['node'].dataType.simpleString()}, shingles binary, bits binary")
+
+
 def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) whose sets reach the threshold, counted exactly.
 
@@ -195,15 +209,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     several.select("shingle", "group", "size", "typical").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
-    @F.arrow_udf("shingles binary, bits binary")
-    def packed_set(column: pa.Array) -> pa.Array:
-        own = list(shingle_sets(column, width))
-        return pa.StructArray.from_arrays([pa.array([x.tobytes() for x in own], pa.binary()), pa.array([set_bits(x) for x in own], pa.binary())], ["shingles", "bits"])
-
     crowded = members.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
     wanted = materialize(members.join(shared.select("group").union(crowded.select("group")).distinct(), "group", "left_semi").select("node"))
     texts = join_list(docs.select(F.col(key).alias("node"), F.col(text).alias("_text")), wanted, "node", "left_semi")
-    texts.select("node", packed_set("_text").alias("packed")).select("node", "packed.*").write.parquet(f"{path}/shingles")
+    packed_sets(texts, width).write.parquet(f"{path}/shingles")
     sets = spark.read.parquet(f"{path}/shingles")
 
     # Neighbours in groups, then groups with the typical one of each first shingle, then neighbours by
