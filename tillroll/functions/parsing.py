@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def parse_timestamp_strict(col: Column) -> Column:
@@ -25,8 +25,13 @@ def canonical_customer_id(col: Column) -> Column:
     ``21034.0`` and ``21034`` give ``21034``; ``2.5`` gives ``2`` and ``3.5``
     gives ``4``. Text that is not a decimal number gives NULL.
     """
-    number = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("decimal(38,8)"))
-    return F.bround(number, 0).cast("decimal(38,0)").cast("string")
+    digits = F.regexp_extract(col, r"^[+-]?(\d*)", 1)
+    whole = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("decimal(38,0)")).cast("decimal(38,0)")
+    fraction = F.regexp_extract(col, r"\.(\d*)", 1)
+    up = fraction.rlike("^([6-9]|50*[1-9])") | (fraction.rlike("^50*$") & (whole % 2 == 1))
+    size = whole + F.when(up, 1).otherwise(0)
+    number = F.when(col.startswith("-"), -size).otherwise(size)
+    return F.when(col.rlike(DECIMAL_PATTERN), number.cast("decimal(38,0)").cast("string"))
 
 
 def month_text(ts: Column) -> Column:

@@ -55,5 +55,8 @@ def product_monthly_trend(lines: DataFrame) -> DataFrame:
         previous.alias("previous_month_revenue"),
     ).withColumn(
         "revenue_change_pct",
-        percent(F.col("total_revenue") - F.col("previous_month_revenue"), F.col("previous_month_revenue")),
+        F.when(
+            F.col("previous_month_revenue") > 0,
+            percent(F.col("total_revenue") - F.col("previous_month_revenue"), F.col("previous_month_revenue")),
+        ),
     )

@@ -23,7 +23,8 @@ pm AS (SELECT stock_code, invoice_month,
 SELECT pm.stock_code, pm.invoice_month, pm.total_revenue, pm.total_quantity, pm.total_lines,
        pm.canceled_lines, {_pct('pm.canceled_lines', 'pm.total_lines')} AS cancellation_rate,
        prev.total_revenue AS previous_month_revenue,
-       {_pct('pm.total_revenue - prev.total_revenue', 'prev.total_revenue')} AS revenue_change_pct
+       CASE WHEN prev.total_revenue > 0
+            THEN {_pct('pm.total_revenue - prev.total_revenue', 'prev.total_revenue')} END AS revenue_change_pct
 FROM pm LEFT JOIN pm AS prev
   ON prev.stock_code IS NOT DISTINCT FROM pm.stock_code
  AND prev.invoice_month = strftime(CAST(pm.invoice_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')

@@ -272,11 +272,12 @@ def export_marts(
         rows = mart.count()
         path = export_csv_file(mart, f"{export_dir.rstrip('/')}/{name}.csv") if rows > 0 else None
         entries.append({"mart_name": name, "rows": rows, "exported": rows > 0, "path": path})
+    exported = {e["mart_name"] for e in entries if e["exported"]}
     manifest = {
         "exported_at": exported_at,
         "marts": entries,
         "report_pages": [
-            {"page": page, "required_marts": needed, "ready": all(e["exported"] for e in entries if e["mart_name"] in needed)}
+            {"page": page, "required_marts": needed, "ready": exported.issuperset(needed)}
             for page, needed in REPORT_PAGES.items()
         ],
     }

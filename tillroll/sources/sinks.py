@@ -73,7 +73,8 @@ def export_csv_file(df: DataFrame, path: str) -> str:
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if fs.exists(target):
         fs.delete(target, False)
-    fs.rename(parts[0], target)
+    if not fs.rename(parts[0], target):
+        raise OSError(f"could not move {parts[0]} to {path}; the rows stay in {staging}")
     fs.delete(staging_path, True)
     return path
 
