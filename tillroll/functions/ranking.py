@@ -131,17 +131,9 @@ def global_positions(
 
     totals = keyed.agg(F.count(F.lit(1)).alias("rows"), F.sum(weight_expr).alias("weight")).first()
     n = totals["rows"]
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        ordered = Window.partitionBy(F.lit(0)).orderBy(*names)
-        result = keyed.withColumn(position_col, F.row_number().over(ordered).cast("long"))
-        if weight:
-            wtype = base.schema[weight].dataType
-            running = F.sum(weight_expr).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-            result = result.withColumn(running_col, F.coalesce(running, F.lit(0).cast(wtype)))
-        return Ranked(result.drop(*names), n, totals["weight"])
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_bucket))
     cuts: list[tuple] = []
-    if buckets > 1:
+    if buckets > 1 and n:
         fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
         sample = (
             keyed.select(*names).sample(fraction=fraction, seed=SAMPLE_SEED).orderBy(*names).collect()
