@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def join_list(texts: DataFrame, listed: DataFrame, on: str | list[str], how: str = "inner", entries: str | None = None) -> DataFrame:
-    """Join texts with short rows, which may hold one array, ``entries``.
-
-    Up to a million rows and entries go to all tasks, so texts stay where they are; else both move.
-    """
-    size = listed.agg(F.sum(F.size(entries) + 1 if entries else F.lit(1))).first()[0] or 0
-    return texts.join(F.broadcast(listed) if size <= BROADCAST_ROWS else listed, on, how)
+def join_list(texts: DataFrame, listed: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join texts with narrow rows. Up to a million of those go to all tasks, so texts stay where they are; else both move."""
+    return texts.join(F.broadcast(listed) if listed.count() <= BROADCAST_ROWS else listed, on, how)
 
 
 def fold(key: str, folds: int) -> Column:
