@@ -129,24 +129,24 @@ def set_bits(own: np.ndarray) -> bytes:
     return len(own).to_bytes(8, "little") + np.packbits(bits).tobytes()
 
 
-def packed_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The whole sets (``shingles``) and their ``bits`` of texts (node, text), few at a time in memory."""
+def text_bits(texts: DataFrame, width: int) -> DataFrame:
+    """The ``bits`` of the sets of texts (node, text), few at a time in memory."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), SLICE_ROWS):
                 part = batch.slice(low, SLICE_ROWS)
-                own = list(shingle_sets(part.column(1), width))
-                columns = [part.column(0), pa.array([x.tobytes() for x in own], pa.binary()), pa.array([set_bits(x) for x in own], pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shingles", "bits"])
+                bits = [set_bits(x) for x in shingle_sets(part.column(1), width)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(bits, pa.binary())], ["node", "bits"])
 
-    return texts.mapInArrow(pack, f"node {texts.schema['node'].dataType.simpleString()}, shingles binary, bits binary")
+    return texts.mapInArrow(pack, f"node {texts.schema['node'].dataType.simpleString()}, bits binary")
 
 
-def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def linked(texts: DataFrame, bits: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) whose sets reach the threshold, counted exactly.
 
-    Pairs whose bits differ too often are dropped before whole sets move.
+    Pairs whose bits differ too often are dropped first. For the others the texts
+    move, which are smaller than their sets, and the sets are made again from them.
     """
 
     @F.arrow_udf("boolean")
@@ -159,17 +159,17 @@ def linked(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     @F.arrow_udf("boolean")
     def reach(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for a, b in zip(left, right):
-            both = np.concatenate([np.frombuffer(a.as_buffer(), np.int64), np.frombuffer(b.as_buffer(), np.int64)])
+        for a, b in zip(shingle_sets(left, width), shingle_sets(right, width)):
+            both = np.concatenate([a, b])
             both.sort()
             shared = int((both[1:] == both[:-1]).sum())
             found.append(100 * shared >= percent * (len(both) - shared))
         return pa.array(found, pa.bool_())
 
-    for column, test in (("bits", possible), ("shingles", reach)):
+    for held, column, test in ((bits, "bits", possible), (texts, "text", reach)):
         ends = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b"))
-        held = join_list(sets.select("node", column), ends, "node").groupBy("a", "b")
-        pairs = held.agg(F.min_by(column, "node").alias("_left"), F.max_by(column, "node").alias("_right")).where(test("_left", "_right")).select("a", "b")
+        both = join_list(held.select("node", column), ends, "node").groupBy("a", "b")
+        pairs = both.agg(F.min_by(column, "node").alias("_left"), F.max_by(column, "node").alias("_right")).where(test("_left", "_right")).select("a", "b")
     return pairs
 
 
@@ -211,15 +211,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     crowded = members.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
     wanted = materialize(members.join(shared.select("group").union(crowded.select("group")).distinct(), "group", "left_semi").select("node"))
-    texts = join_list(docs.select(F.col(key).alias("node"), F.col(text).alias("_text")), wanted, "node", "left_semi")
-    packed_sets(texts, width).write.parquet(f"{path}/shingles")
-    sets = spark.read.parquet(f"{path}/shingles")
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
+    text_bits(join_list(texts, wanted, "node", "left_semi"), width).write.parquet(f"{path}/bits")
+    bits = spark.read.parquet(f"{path}/bits")
 
     # Neighbours in groups, then groups with the typical one of each first shingle, then neighbours by
     # size. Copies have most of their lowest hashes in common; pairs without wait for the last round.
     inner = members.select("node", F.lag("node").over(Window.partitionBy("group").orderBy("node")).alias("beside")).where("beside is not null")
     labels = members.select("node", "group", F.col("node").alias("component"))
-    labels = _merged(labels, linked(sets, inner.toDF("a", "b"), percent))
+    labels = _merged(labels, linked(texts, bits, inner.toDF("a", "b"), width, percent))
     one = materialize(members.groupBy("group").agg(F.min_by(F.struct("node", "sketch"), "node").alias("of")))
 
     def compare(pairs: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         pairs = pairs.join(one.withColumnRenamed("of", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("of").alias("b")), "before")
         alike = 2 * F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.least(F.size("a.sketch"), F.size("b.sketch"))
         pairs = pairs.where(alike).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        return _merged(labels, linked(sets, pairs, percent))
+        return _merged(labels, linked(texts, bits, pairs, width, percent))
 
     place = F.struct("group", "component")
     seats = _mixed_seats(shared, labels)
@@ -252,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     across = apart.join(in_a, ["group_a", "component_a"]).join(in_b, ["group_b", "component_b"]).select("a", "b")
     within = in_a.join(in_b, (F.col("group_a") == F.col("group_b")) & (F.col("component_a") < F.col("component_b"))).select("a", "b")
     pairs = across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    labels = _merged(labels, linked(sets, pairs, percent)).withColumnRenamed("component", "component_id")
+    labels = _merged(labels, linked(texts, bits, pairs, width, percent)).withColumnRenamed("component", "component_id")
 
     named = members.drop("group").join(labels, "node").select("size", "digest", "component_id")
     found = profile.select("node", "size", "digest").join(named, ["size", "digest"], "left")
