@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import DEFAULTS
 from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries, trends
 from tillroll.plans import warehouse
-from tillroll.session import materialize
+from tillroll.session import materialize, stored
 from tillroll.sources import csv_exports, extracts, sinks, staged_csv
 from tillroll.sources.tables import read_table, table_path
 from tillroll.streaming import feed
@@ -62,10 +62,16 @@ def identified_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return cleaning.identified_lines(clean_transactions(spark, tables_dir, out_dir))
 
 
-def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row: rows in, repeats removed, rows out and the count of each defect flag."""
+def cleaning_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row: rows in, repeats removed, rows out and the count of each defect flag.
+
+    The summary is also written as JSON.
+    """
+    out = out_dir or _job_dir(spark, tables_dir, "cleaning_summary")
     raw = retail_lines(spark, tables_dir)
-    return cleaning.cleaning_summary(raw, cleaning.clean_transactions(raw))
+    summary = materialize(cleaning.cleaning_summary(raw, cleaning.clean_transactions(raw)))
+    sinks.write_json(summary, f"{out}/cleaning_summary")
+    return summary
 
 
 # Dimensions and marts -----------------------------------------------------
@@ -202,7 +208,7 @@ def risk_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def winback_list(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The top at-risk customers by historical revenue with their RFM segment."""
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     orders = materialize(marts.customer_orders(lines))
     return reports.winback_list(
         marts.revenue_at_risk(lines, orders=orders), marts.customer_rfm(lines, orders=orders), k
@@ -240,7 +246,7 @@ def campaign_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five revenue-impact estimates, each a base amount times a low and a high rate."""
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     orders = materialize(marts.customer_orders(lines))
     return reports.impact_scenarios(
         marts.revenue_at_risk(lines, orders=orders),
@@ -254,7 +260,7 @@ def impact_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: repeat rate, revenue at risk, month-3 retention, peak and latest activity."""
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     return reports.executive_summary(
         marts.executive_kpis(lines),
         summaries.risk_summary(marts.revenue_at_risk(lines)),
@@ -265,12 +271,12 @@ def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_shifts(spark: SparkSession, tables_dir: str, before=None, after=None) -> DataFrame:
     """Customers moving between RFM segments from one as-of date to another."""
-    return reports.segment_shifts(materialize(staged_lines(spark, tables_dir)), before, after)
+    return reports.segment_shifts(stored(staged_lines(spark, tables_dir)), before, after)
 
 
 def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile row per identified customer across every customer-level table."""
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     orders = materialize(marts.customer_orders(lines))
     rfm = marts.customer_rfm(lines, orders=orders)
     playbook = read_table(spark, tables_dir, "campaign_playbook")
@@ -324,7 +330,7 @@ def monthly_active_customers_approx(spark: SparkSession, tables_dir: str) -> Dat
 def _built_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Staging, dimensions and the eight marts under defaults, keyed by table name."""
     raw = retail_lines(spark, tables_dir)
-    lines = materialize(cleaning.clean_transactions(raw))
+    lines = stored(cleaning.clean_transactions(raw))
     orders = materialize(marts.customer_orders(lines))
     return {
         "raw": raw,
@@ -349,7 +355,7 @@ def check_row_counts(spark: SparkSession, tables_dir: str, expected=None) -> Dat
 
 def check_distinct_counts(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
     """Distinct cohorts in the cohort mart and distinct customers in staging."""
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     return quality.check_distinct_counts(lines, marts.cohort_retention(lines), expected)
 
 
@@ -360,7 +366,7 @@ def check_flag_volumes(spark: SparkSession, tables_dir: str, expected=None) -> D
 
 def check_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checks expecting zero: stored flags and revenue agree with their rules."""
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     return quality.check_invariants(lines, marts.cohort_retention(lines))
 
 
@@ -395,15 +401,23 @@ def reconcile_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each mart aggregates the lines on its own here (no shared orders), so the
     checks compare independent computations.
     """
-    lines = materialize(staged_lines(spark, tables_dir))
+    lines = stored(staged_lines(spark, tables_dir))
     return quality.reconcile_marts(
         marts.customer_orders(lines), marts.customer_rfm(lines), marts.revenue_at_risk(lines), marts.executive_kpis(lines)
     )
 
 
-def quality_report(spark: SparkSession, tables_dir: str, expected=None) -> DataFrame:
-    """All 27 data-quality checks over the built tables."""
-    return quality.quality_report(_built_tables(spark, tables_dir), expected)
+def quality_report(
+    spark: SparkSession, tables_dir: str, expected=None, out_dir: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """All 27 data-quality checks over the built tables.
+
+    The checks are also written as JSON, with the verdict and the count and
+    revenue of guest lines. With ``raise_on_failure`` a failed check raises
+    after the report is written.
+    """
+    out = out_dir or _job_dir(spark, tables_dir, "quality_report")
+    return warehouse.report_quality(_built_tables(spark, tables_dir), out, expected, raise_on_failure)[0]
 
 
 # Sources ----------------------------------------------------------------------
@@ -537,49 +551,52 @@ def upsert_dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # Streams over the daily feed -------------------------------------------------------
 
 
-def _run_feed(spark: SparkSession, tables_dir: str, name: str, marts_kept: list) -> feed.FeedLoader:
-    out = _job_dir(spark, tables_dir, name)
+def _run_feed(
+    spark: SparkSession, tables_dir: str, name: str, marts_kept: list, out_dir: str | None
+) -> feed.FeedLoader:
+    """Load what the feed holds; with the ``out_dir`` of an earlier run, only what has arrived since."""
+    out = out_dir or _job_dir(spark, tables_dir, name)
     loader = feed.FeedLoader(staging=f"{out}/stg_feed_lines", state_root=f"{out}/state", marts=marts_kept)
     loader.run(feed.feed_stream(spark, table_path(tables_dir, "line_feed")), f"{out}/checkpoint")
     return loader
 
 
-def feed_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_incremental_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the daily feed into staging once, dropping re-delivered rows."""
-    return _run_feed(spark, tables_dir, "feed_incremental_load", []).lines(spark)
+    return _run_feed(spark, tables_dir, "feed_incremental_load", [], out_dir).lines(spark)
 
 
-def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed and keep the monthly revenue mart current over extracts and feed."""
     mart = feed.monthly_revenue_state(staged_lines(spark, tables_dir))
-    loader = _run_feed(spark, tables_dir, "stream_monthly_revenue", [mart])
+    loader = _run_feed(spark, tables_dir, "stream_monthly_revenue", [mart], out_dir)
     return mart.current(spark, loader.state_root)
 
 
-def stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed and keep daily sales totals current, late lines in their own day."""
     mart = feed.daily_sales_state()
-    loader = _run_feed(spark, tables_dir, "stream_daily_sales", [mart])
+    loader = _run_feed(spark, tables_dir, "stream_daily_sales", [mart], out_dir)
     return mart.current(spark, loader.state_root)
 
 
-def stream_executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_executive_kpis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed and keep the nine KPIs current over extracts and feed."""
     mart = feed.executive_kpis_state(staged_lines(spark, tables_dir))
-    loader = _run_feed(spark, tables_dir, "stream_executive_kpis", [mart])
+    loader = _run_feed(spark, tables_dir, "stream_executive_kpis", [mart], out_dir)
     return mart.current(spark, loader.state_root)
 
 
-def stream_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_segment_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed and keep RFM segment counts current over extracts and feed."""
     mart = feed.segment_counts_state(staged_lines(spark, tables_dir))
-    loader = _run_feed(spark, tables_dir, "stream_segment_counts", [mart])
+    loader = _run_feed(spark, tables_dir, "stream_segment_counts", [mart], out_dir)
     return mart.current(spark, loader.state_root)
 
 
-def feed_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_batch_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-delivery profile of the raw feed, computed as the stream is read."""
-    out = _job_dir(spark, tables_dir, "feed_batch_profile")
+    out = out_dir or _job_dir(spark, tables_dir, "feed_batch_profile")
     profiler = feed.BatchProfiler(state=f"{out}/state", profile=f"{out}/profile")
     profiler.run(feed.feed_stream(spark, table_path(tables_dir, "line_feed")), f"{out}/checkpoint")
     return profiler.current(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY
 from tillroll.functions.parsing import month_text
+from tillroll.session import materialize
 
 DIM_DATE_COLUMNS = ["date_key", "full_date", "year", "month", "month_name", "quarter", "year_month"]
 
@@ -68,14 +69,31 @@ def dim_customer(lines: DataFrame) -> DataFrame:
 
     The main country is the most frequent non-NULL country of its lines, ties
     to the smallest. Orders count distinct non-canceled invoices.
+
+    Lines are first reduced to one row per customer, country and invoice, kept
+    in checkpoint storage, and both the countries and the totals come from it.
     """
     identified = lines.where(F.col("customer_id").isNotNull())
-    per_customer = identified.groupBy("customer_id").agg(
-        F.to_date(F.min("invoice_date")).alias("first_purchase_date"),
-        F.mode("country", deterministic=True).alias("primary_country"),
-        F.count_distinct(F.when(~F.col("is_canceled"), F.col("invoice_no"))).alias("total_orders"),
-        F.coalesce(F.sum("line_revenue"), F.lit(0)).cast(MONEY).alias("total_revenue"),
+    invoices = materialize(
+        identified.groupBy("customer_id", "country", "invoice_no").agg(
+            F.min("invoice_date").alias("first_date"),
+            F.max(~F.col("is_canceled")).alias("is_order"),
+            F.sum("line_revenue").alias("revenue"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )
+    countries = invoices.where(F.col("country").isNotNull()).groupBy("customer_id", "country").agg(
+        F.sum("lines").alias("lines")
+    )
+    main = countries.groupBy("customer_id").agg(
+        F.min(F.struct(-F.col("lines"), F.col("country").alias("country"))).alias("most")
+    )
+    totals = invoices.groupBy("customer_id").agg(
+        F.to_date(F.min("first_date")).alias("first_purchase_date"),
+        F.count_distinct(F.when(F.col("is_order"), F.col("invoice_no"))).alias("total_orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("total_revenue"),
     )
+    per_customer = totals.join(main, "customer_id", "left").withColumn("primary_country", F.col("most.country"))
     return per_customer.select(
         "customer_id",
         "first_purchase_date",

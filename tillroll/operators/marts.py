@@ -307,12 +307,22 @@ def revenue_at_risk(
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
-    """Per stock code over all lines: greatest description, sales revenue and units, % canceled."""
-    return lines.groupBy("stock_code").agg(
+    """Per stock code over all lines: greatest description, sales revenue and units, % canceled.
+
+    Lines are first summed per code and description. The greatest text needs a
+    sort-based aggregate, which then sorts that small table and not the lines.
+    """
+    per_text = lines.groupBy("stock_code", "description").agg(
+        F.sum(F.when(is_sale(), F.col("line_revenue"))).alias("revenue"),
+        F.sum(F.when(is_sale(), F.col("quantity"))).alias("units"),
+        F.count_if("is_canceled").alias("canceled"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    return per_text.groupBy("stock_code").agg(
         F.max("description").alias("description"),
-        money(F.coalesce(F.sum(F.when(is_sale(), F.col("line_revenue"))), F.lit(0))).alias("total_revenue"),
-        F.coalesce(F.sum(F.when(is_sale(), F.col("quantity"))), F.lit(0)).cast("bigint").alias("total_quantity"),
-        percent(F.count_if("is_canceled"), F.count(F.lit(1))).alias("cancellation_rate"),
+        money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("total_revenue"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("total_quantity"),
+        percent(F.sum("canceled"), F.sum("lines")).alias("cancellation_rate"),
     )
 
 

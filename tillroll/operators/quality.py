@@ -36,7 +36,7 @@ def _status(expected: Column, actual: Column) -> Column:
     return F.when(ok, F.lit("ok")).otherwise(F.lit("fail"))
 
 
-def _checks_from_row(row: DataFrame, names: list[str], expected: dict[str, int] | None, zero: bool = False) -> DataFrame:
+def _checks_from_row(row: DataFrame, names: list[str], expected: dict[str, int] | None) -> DataFrame:
     """Unpivot one row of actual values into check rows."""
     expected = expected or {}
     long = row.select(
@@ -49,8 +49,7 @@ def _checks_from_row(row: DataFrame, names: list[str], expected: dict[str, int]
             )
         )
     )
-    exp = F.lit(0).cast("bigint") if zero else _expected_column(names, expected)
-    out = long.withColumn("expected_value", exp)
+    out = long.withColumn("expected_value", _expected_column(names, expected))
     return out.select(
         "check_name",
         "expected_value",
@@ -67,21 +66,35 @@ def _expected_column(names: list[str], expected: dict[str, int]) -> Column:
     return F.element_at(mapping, F.col("check_name"))
 
 
-def check_row_counts(tables: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:
-    """Twelve row-count checks of raw, staging, both dimensions and the eight marts."""
+def _row_counts(tables: dict[str, DataFrame], checks: list[tuple[str, str]]) -> DataFrame:
+    """One row with the number of rows of each table named in ``checks``."""
     counts = None
-    for check, table in ROW_COUNT_CHECKS:
+    for check, table in checks:
         one = tables[table].agg(F.count(F.lit(1)).alias(check))
         counts = one if counts is None else counts.crossJoin(one)
-    return _checks_from_row(counts, [c for c, _ in ROW_COUNT_CHECKS], expected)
+    return counts
+
+
+def check_row_counts(tables: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:
+    """Twelve row-count checks of raw, staging, both dimensions and the eight marts."""
+    return _checks_from_row(_row_counts(tables, ROW_COUNT_CHECKS), [c for c, _ in ROW_COUNT_CHECKS], expected)
+
+
+DISTINCT_CHECKS = ["mart_cohort_distinct_months", "stg_distinct_customers"]
+
+
+def _distinct_cohorts() -> Column:
+    return F.count_distinct("cohort_month").alias("mart_cohort_distinct_months")
+
+
+def _distinct_customers() -> Column:
+    return F.count_distinct("customer_id").alias("stg_distinct_customers")
 
 
 def check_distinct_counts(lines: DataFrame, cohorts: DataFrame, expected: dict[str, int] | None = None) -> DataFrame:
     """Distinct cohorts in the cohort mart and distinct customers in staging."""
-    row = cohorts.agg(F.count_distinct("cohort_month").alias("mart_cohort_distinct_months")).crossJoin(
-        lines.agg(F.count_distinct("customer_id").alias("stg_distinct_customers"))
-    )
-    return _checks_from_row(row, ["mart_cohort_distinct_months", "stg_distinct_customers"], expected)
+    row = cohorts.agg(_distinct_cohorts()).crossJoin(lines.agg(_distinct_customers()))
+    return _checks_from_row(row, DISTINCT_CHECKS, expected)
 
 
 FLAG_CHECKS = [
@@ -93,41 +106,51 @@ FLAG_CHECKS = [
 ]
 
 
+def _flag_volumes() -> list[Column]:
+    return [F.count_if(F.col(flag)).alias(name) for name, flag in FLAG_CHECKS]
+
+
 def check_flag_volumes(lines: DataFrame, expected: dict[str, int] | None = None) -> DataFrame:
     """Counts of the five defect flags."""
-    row = lines.agg(*[F.count_if(F.col(flag)).alias(name) for name, flag in FLAG_CHECKS])
-    return _checks_from_row(row, [name for name, _ in FLAG_CHECKS], expected)
+    return _checks_from_row(lines.agg(*_flag_volumes()), [name for name, _ in FLAG_CHECKS], expected)
+
+
+INVARIANTS = [
+    "canceled_flag_mismatch",
+    "return_flag_mismatch",
+    "missing_customer_flag_mismatch",
+    "zero_price_flag_mismatch",
+    "line_revenue_mismatch",
+    "cohort_month_zero_retention_mismatch",
+]
 
 
 def _mismatch(stored: str, recomputed: Column) -> Column:
     return F.count_if(~F.col(stored).eqNullSafe(recomputed))
 
 
-def check_invariants(lines: DataFrame, cohorts: DataFrame, cancel_prefix: str = "C") -> DataFrame:
-    """Six checks expecting zero: stored flags and revenue agree with their rules,
-    and every cohort keeps 100 % of its members in month 0."""
-    row = lines.agg(
+def _line_mismatches(cancel_prefix: str) -> list[Column]:
+    return [
         _mismatch("is_canceled", F.col("invoice_no").startswith(cancel_prefix)).alias("canceled_flag_mismatch"),
         _mismatch("is_return", F.col("quantity") < 0).alias("return_flag_mismatch"),
         _mismatch("is_missing_customer", F.col("customer_id").isNull()).alias("missing_customer_flag_mismatch"),
         _mismatch("is_zero_or_negative_price", F.col("unit_price") <= 0).alias("zero_price_flag_mismatch"),
         _mismatch("line_revenue", F.col("quantity") * F.col("unit_price")).alias("line_revenue_mismatch"),
-    ).crossJoin(
-        cohorts.agg(
-            F.count_if(
-                (F.col("months_since_first_purchase") == 0) & ~F.col("retention_rate").eqNullSafe(F.lit(100))
-            ).alias("cohort_month_zero_retention_mismatch")
-        )
-    )
-    names = [
-        "canceled_flag_mismatch",
-        "return_flag_mismatch",
-        "missing_customer_flag_mismatch",
-        "zero_price_flag_mismatch",
-        "line_revenue_mismatch",
-        "cohort_month_zero_retention_mismatch",
     ]
-    return _checks_from_row(row, names, None, zero=True)
+
+
+def _cohort_mismatch() -> Column:
+    month_zero = F.col("months_since_first_purchase") == 0
+    return F.count_if(month_zero & ~F.col("retention_rate").eqNullSafe(F.lit(100))).alias(
+        "cohort_month_zero_retention_mismatch"
+    )
+
+
+def check_invariants(lines: DataFrame, cohorts: DataFrame, cancel_prefix: str = "C") -> DataFrame:
+    """Six checks expecting zero: stored flags and revenue agree with their rules,
+    and every cohort keeps 100 % of its members in month 0."""
+    row = lines.agg(*_line_mismatches(cancel_prefix)).crossJoin(cohorts.agg(_cohort_mismatch()))
+    return _checks_from_row(row, INVARIANTS, dict.fromkeys(INVARIANTS, 0))
 
 
 def _date_key(ts: Column) -> Column:
@@ -135,26 +158,32 @@ def _date_key(ts: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+DATE_CHECKS = ["min_invoice_date_key", "max_invoice_date_key"]
+
+
+def _date_range() -> list[Column]:
+    return [_date_key(f("invoice_date")).alias(name) for f, name in zip((F.min, F.max), DATE_CHECKS)]
+
+
 def check_date_range(lines: DataFrame, expected: dict[str, int] | None = None) -> DataFrame:
     """Earliest and latest invoice day as ``yyyyMMdd`` numbers."""
-    row = lines.agg(
-        _date_key(F.min("invoice_date")).alias("min_invoice_date_key"),
-        _date_key(F.max("invoice_date")).alias("max_invoice_date_key"),
-    )
-    return _checks_from_row(row, ["min_invoice_date_key", "max_invoice_date_key"], expected)
-
-
-def quality_report(tables: dict[str, DataFrame], expected: dict[str, int] | None = None) -> DataFrame:
-    """All 27 checks: row counts, distinct counts, flag volumes, invariants, date range."""
-    lines = tables["stg_transactions"]
-    cohorts = tables["mart_cohort_retention"]
-    return (
-        check_row_counts(tables, expected)
-        .unionByName(check_distinct_counts(lines, cohorts, expected))
-        .unionByName(check_flag_volumes(lines, expected))
-        .unionByName(check_invariants(lines, cohorts))
-        .unionByName(check_date_range(lines, expected))
+    return _checks_from_row(lines.agg(*_date_range()), DATE_CHECKS, expected)
+
+
+def quality_report(tables: dict[str, DataFrame], expected: dict[str, int] | None = None, cancel_prefix: str = "C") -> DataFrame:
+    """All 27 checks: row counts, distinct counts, flag volumes, invariants, date range.
+
+    Staging and the cohort mart are each aggregated once for all their checks.
+    """
+    counted = {table: F.count(F.lit(1)).alias(check) for check, table in ROW_COUNT_CHECKS}
+    staging = tables["stg_transactions"].agg(
+        counted["stg_transactions"], _distinct_customers(), *_flag_volumes(), *_line_mismatches(cancel_prefix), *_date_range()
     )
+    cohorts = tables["mart_cohort_retention"].agg(counted["mart_cohort_retention"], _distinct_cohorts(), _cohort_mismatch())
+    rest = [(c, t) for c, t in ROW_COUNT_CHECKS if t not in ("stg_transactions", "mart_cohort_retention")]
+    names = [c for c, _ in ROW_COUNT_CHECKS] + DISTINCT_CHECKS + [c for c, _ in FLAG_CHECKS] + INVARIANTS + DATE_CHECKS
+    row = staging.crossJoin(cohorts).crossJoin(_row_counts(tables, rest))
+    return _checks_from_row(row, names, {**(expected or {}), **dict.fromkeys(INVARIANTS, 0)})
 
 
 # Key and required columns of each built table; key columns are required too.
@@ -247,7 +276,7 @@ def reconcile_marts(customers: DataFrame, rfm: DataFrame, risk: DataFrame, kpis:
     )
     row = rfm_row.crossJoin(risk_row).crossJoin(total_row)
     names = ["rfm_frequency_mismatch", "rfm_monetary_mismatch", "risk_revenue_mismatch", "attributed_total_mismatch"]
-    return _checks_from_row(row, names, None, zero=True)
+    return _checks_from_row(row, names, dict.fromkeys(names, 0))
 
 
 def overall(report: DataFrame) -> DataFrame:

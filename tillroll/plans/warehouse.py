@@ -234,30 +234,36 @@ def validate_warehouse(
     Raises :class:`~tillroll.operators.quality.QualityCheckFailed` after
     writing the report when any check fails and ``raise_on_failure`` is set.
     """
-    tables = warehouse_tables(spark, warehouse)
-    report_path = table_path(warehouse, "_reports/quality_checks")
-    write_table(quality.quality_report(tables, expected), report_path, stamp=False)
-    checks = spark.read.parquet(report_path)
+    return report_quality(warehouse_tables(spark, warehouse), warehouse, expected, raise_on_failure)[1]
+
+
+def report_quality(
+    tables: dict[str, DataFrame], out_dir: str, expected: dict[str, int] | None = None, raise_on_failure: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Run the 27 checks over ``tables`` and write them, the verdict and guest revenue under ``out_dir``.
+
+    Returns the check rows and the verdict row as written; the JSON report has both.
+    """
+    report_path = table_path(out_dir, "_reports/quality_checks")
+    checks = write_table(quality.quality_report(tables, expected), report_path, stamp=False)
     guests = summaries.guest_revenue(tables["stg_transactions"])
-    verdict = quality.overall(checks).crossJoin(guests)
-    full = verdict.crossJoin(
-        checks.agg(F.collect_list(F.struct("check_name", "expected_value", "actual_value", "status")).alias("checks"))
-    )
-    write_json(full, table_path(warehouse, "_reports/validation"))
-    result = spark.read.json(table_path(warehouse, "_reports/validation")).select(
-        F.col("checks_total").cast("int"),
-        F.col("checks_failed").cast("int"),
+    verdict = quality.overall(checks).crossJoin(guests).select(
+        "checks_total",
+        "checks_failed",
         "overall_status",
-        F.col("guest_lines").cast("bigint"),
-        F.col("guest_revenue").cast("decimal(22,2)"),
+        F.col("guest_lines").cast("bigint").alias("guest_lines"),
+        F.col("guest_revenue").cast("decimal(22,2)").alias("guest_revenue"),
+    )
+    result = write_table(verdict, table_path(out_dir, "_reports/verdict"), stamp=False)
+    full = result.crossJoin(
+        checks.agg(F.collect_list(F.struct("check_name", "expected_value", "actual_value", "status")).alias("checks"))
     )
+    write_json(full, table_path(out_dir, "_reports/validation"))
     if raise_on_failure:
-        failed = checks.where(F.col("status") == "fail").select("check_name").limit(50).collect()
+        failed = [r["check_name"] for r in checks.where(F.col("status") == "fail").select("check_name").collect()]
         if failed:
-            raise quality.QualityCheckFailed(
-                f"{len(failed)} or more checks failed: {', '.join(r['check_name'] for r in failed)}"
-            )
-    return result
+            raise quality.QualityCheckFailed(f"{len(failed)} checks failed: {', '.join(failed)}")
+    return checks, result
 
 
 def export_marts(
