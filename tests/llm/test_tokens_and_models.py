@@ -12,7 +12,7 @@ from tillroll.llm.language import document_languages
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import document_quality
 from tillroll.llm.quoted_replies import quoted_conversations
-from tillroll.llm.token_counts import PieceAutomaton
+from tillroll.llm.token_counts import PieceAutomaton, sentencepiece_vocabulary
 from tillroll.llm.token_ids import TokenizerFile
 from tillroll.llm.training_order import permuted, read_records, write_training_order
 
@@ -75,6 +75,29 @@ def test_piece_counts_match_greedy_cutting():
     assert [counter.count(x) for x in words] == [greedy(x) for x in words]
 
 
+def test_piece_counts_match_greedy_cutting_with_a_model_file(spark, data_dir):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    longest = max(map(len, pieces))
+
+    def greedy(word):
+        word, at, tokens = "▁" + word, 0, 0
+        while at < len(word):
+            size = next((n for n in range(longest, 0, -1) if at + n <= len(word) and word[at : at + n] in pieces), 0)
+            tokens += 1 if size else len(word[at].encode())
+            at += size or 1
+        return tokens
+
+    counter = PieceAutomaton(*sentencepiece_vocabulary(path))
+    assert [counter.count(x) for x in ("2024", "ñ", "日本", "🜚")] == [5, 2, 3, 5]
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text").collect()]
+    words = {"a▁▁b", "▁the", "x🜚y𒀀", "<0x0A>", "ꙮꙮa"}.union(*(x.split() for x in texts))
+    assert {x: counter.count(x) for x in words} == {x: greedy(x) for x in words}
+
+
 def test_classifiers_tell_held_out_documents(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     quality = document_quality(spark, tables).where("held_out").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")

@@ -3,8 +3,10 @@
 The vocabulary is a trie over code points with failure links: when no longer
 piece matches, the link leads to the place in the trie that holds what is left of
 the word after the longest pieces were cut off, and tells how many were cut. One
-pass over a word's characters so gives its number of pieces. A word that can't be
-cut into pieces counts as one unknown token.
+pass over a word's characters so gives its number of pieces. The mark that begins a
+word can be a piece of its own. Characters that no piece holds count one token for
+each of their UTF-8 bytes if the vocabulary has pieces for bytes; without those, a
+word that can't be cut into pieces counts as one unknown token.
 """
 
 from __future__ import annotations
@@ -17,12 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEPT_WORDS = 300_000
+WORD_MARK = "▁"
 
 
 class PieceAutomaton:
-    """Counts pieces of a word: ``heads`` can begin a word, ``tails`` continue it."""
+    """Counts pieces of a word: ``heads`` can begin a word, ``tails`` continue it.
 
-    def __init__(self, heads: Iterable[str], tails: Iterable[str]):
+    An empty head is a word's mark alone. With ``spell``, other characters are cut into bytes.
+    """
+
+    def __init__(self, heads: Iterable[str], tails: Iterable[str], spell: bool = False):
+        heads = list(heads)
+        self.spell = spell
         self.next: list[dict[str, int]] = [{}, {}]
         ends = [False, False]
         for root, pieces in ((0, heads), (1, tails)):
@@ -37,6 +45,8 @@ class PieceAutomaton:
                 ends[at] |= bool(piece)
         #: Where to go on when no longer piece matches (-1: the word can't be cut), and pieces cut on the way.
         self.link, self.cut = [-1] * len(self.next), [0] * len(self.next)
+        if "" in heads or spell:
+            self.link[0], self.cut[0] = 1, 1 if "" in heads else len(WORD_MARK.encode())
         queue = deque((0, 1))
         while queue:
             at = queue.popleft()
@@ -50,6 +60,8 @@ class PieceAutomaton:
                         place = self.link[place]
                     if place >= 0:
                         self.link[child], self.cut[child] = self.next[place][char], cut
+                    elif spell:
+                        self.link[child], self.cut[child] = 1, cut + len(char.encode())
                 queue.append(child)
 
     def count(self, word: str) -> int:
@@ -61,8 +73,13 @@ class PieceAutomaton:
                 pieces += cut[at]
                 at = link[at]
                 if at < 0:
-                    return 0
-            at = step[at][char]
+                    break
+            if at >= 0:
+                at = step[at][char]
+            elif self.spell:
+                at, pieces = 1, pieces + len(char.encode())
+            else:
+                return 0
         while at != 1:
             pieces += cut[at]
             at = link[at]
@@ -71,14 +88,14 @@ class PieceAutomaton:
         return pieces
 
 
-def sentencepiece_vocabulary(model_path: str) -> tuple[list[str], list[str]]:
-    """Pieces that begin a word and pieces that continue it, from a sentencepiece model file."""
+def sentencepiece_vocabulary(model_path: str) -> tuple[list[str], list[str], bool]:
+    """Pieces that begin a word (without its mark), pieces that continue it, and whether bytes have pieces, from a sentencepiece model file."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     pieces = [model.id_to_piece(i) for i in plain]
-    return [x[1:] for x in pieces if x[0] == "▁" and len(x) > 1], [x for x in pieces if x[0] != "▁"]
+    return [x[1:] for x in pieces if x[0] == WORD_MARK], pieces, any(map(model.is_byte, range(model.get_piece_size())))
 
 
 def token_counts(automaton: PieceAutomaton, text: str) -> Column:
