@@ -3,6 +3,9 @@
 Each stage takes the documents that the stage before kept, and its result is
 written and read again before the next one starts. All but the last return the
 columns of ``documents``: doc_id, text, lang, source and n_chars.
+
+A document is an id with a text. Rows that repeat both are one document, of which
+one row stays; rows that share only the id, or have none, are documents of their own.
 """
 
 from __future__ import annotations
@@ -33,16 +36,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the document with the smallest id of each group of near duplicates; one without an id only if none has one."""
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
+        return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    # Ids don't tell these documents apart, so their texts' hashes do.
+    docs = docs.withColumn("document", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash")))
+    others = near_duplicate_groups(docs, "document").where("document <> component_id").select("document").distinct()
+    kept = docs.join(others, "document", "left_anti").groupBy("document").agg(F.min(F.struct(*COLUMNS)).alias("row"))
+    return kept.select("row.*")
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut out long strings that stand in several places; documents stay, even if little is left."""
-    found = repeated_ranges(docs.select("doc_id", "text")).select("doc_id", text_without("text", "ranges").alias("text"), F.col("ranges").isNotNull().alias("cut"))
-    rest = docs.drop("text").join(found, "doc_id")
-    return rest.withColumn("n_chars", F.when(F.col("cut"), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+    found = repeated_ranges(docs, keep=["lang", "source", "n_chars"]).withColumn("text", text_without("text", "ranges"))
+    n_chars = F.when(F.col("ranges").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return found.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ hold the same bytes can share a string:
    across blocks by hash, so an anchor with any number of spans needs no task of its own.
 
 Texts are UTF-8 bytes, NULL is the empty text, and copies of a whole text are told
-by its digest. Rows that repeat a key with other text are texts of their own.
+by its digest. Rows that repeat a key, or have none, with other text are texts of
+their own.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +178,12 @@ def compare_blocks(spans: DataFrame, width: int, block_bytes: int = BLOCK_BYTES)
     return spans.mapInArrow(compare, "anchor long, span long, runs array<struct<low: long, high: long>>, others array<struct<low: long, string: long>>")
 
 
+def _with_found(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts`` with what was ``found`` for their node and part, also where the node is NULL."""
+    found = found.withColumnsRenamed({"node": "_node", "part": "_part"})
+    return texts.join(found, F.col("node").eqNullSafe(F.col("_node")) & (F.col("part") == F.col("_part")), how).drop("_node", "_part")
+
+
 def _cut_spans(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The bytes of the spans listed in ``wanted``, which has the pieces of each text."""
     kind = pa.struct([("anchor", pa.int64()), ("span", pa.int64()), ("bytes", pa.binary()), ("strings", pa.int64()), ("distance", pa.int64())])
@@ -190,17 +197,19 @@ def _cut_spans(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         return pa.array(rows, pa.list_(kind))
 
     pieces = wanted.groupBy("node", "part").agg(F.collect_list(F.struct("anchor", "span", "first", "strings", "distance")).alias("pieces"))
-    return texts.join(pieces, ["node", "part"]).select(F.explode(cut("text", "pieces")).alias("piece")).select("piece.*")
+    return _with_found(texts, pieces).select(F.explode(cut("text", "pieces")).alias("piece")).select("piece.*")
 
 
-def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
+def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, keep: Sequence[str] = ()) -> DataFrame:
     """(key, text, ranges): for every row, the byte ranges (low, high) that repeated strings cover; NULL without any.
 
-    Ranges may overlap. Spans and block results are kept in the shared scratch folder.
+    The columns in ``keep`` stay with their rows, before ``ranges``. Ranges may overlap. Spans and block results are kept in the shared scratch folder.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "repeated-text")
-    texts = docs.select(F.col(key).alias("node"), F.coalesce(text, F.lit("")).alias("text")).withColumn("part", F.crc32("text"))
+    texts = docs.select(F.col(key).alias("node"), F.coalesce(text, F.lit("")).alias("text"), *keep)
+    # Many rows can lack a key, so their texts are told apart by a longer hash.
+    texts = texts.withColumn("part", F.when(F.col("node").isNull(), F.xxhash64("text")).otherwise(F.crc32("text")))
 
     line = Window.partitionBy("anchor").orderBy("span", "node", "part", "first")
     spans = text_spans(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), width)
@@ -227,7 +236,7 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     copies = digests.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1")
     copied = digests.join(copies, "digest").select("node", "part", F.lit(0).cast("long").alias("low"), F.col("bytes").alias("high"))
     ranges = parts.union(wholes).union(copied).groupBy("node", "part").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    return texts.join(ranges, ["node", "part"], "left").select(F.col("node").alias(key), F.col("text").alias(text), "ranges")
+    return _with_found(texts, ranges, "left").select(F.col("node").alias(key), F.col("text").alias(text), *keep, "ranges")
 
 
 def _kept(data: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:
