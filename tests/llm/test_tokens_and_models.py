@@ -118,5 +118,20 @@ def test_replies_find_what_they_quote(spark):
         (8, "> I need it.\nMe too"),
     ]
     found = quoted_conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("message_id").collect()
-    assert [tuple(r)[1:4] for r in found] == [(1, 0, None), (1, 1, 1), (1, 2, 2), (4, 0, None), (5, 0, None), (6, 0, None), (7, 0, None), (8, 0, None)]
+    assert [tuple(r)[1:4] for r in found] == [(1, 0, None), (1, 1, 1), (1, 2, 2), (4, 0, None), (5, 0, None), (6, 0, None), (7, 0, None), (1, 1, 1)]
     assert [r["text"] for r in found][1:6] == ["Under the mat.", "Thanks!", "Hello", None, ""]
+
+
+def test_replies_find_what_they_quote_in_part_or_deeply(spark):
+    # Made-up messages.
+    rows = [
+        (1, "First we paint the door.\n\nThen the windows\nand the fence.\n\nThe roof comes last."),
+        (2, "> First we paint the door.\n>\n> The roof comes last.\nWhy last?"),
+        (3, "> and the fence.\nWhich colour?"),
+        (4, "> > > > > Then the windows\n> > > > > and the fence.\n> > > > Lost answer\nGood."),
+        (5, "> The roof comes last.\n> Why last?\nIt may rain."),
+        (6, ">" * 20_000 + " Why last?\nSo deep"),
+        (7, "Hello\n" * 20_000),
+    ]
+    found = quoted_conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("message_id").collect()
+    assert [r["parent_id"] for r in found] == [None, 1, 1, 1, 1, 2, None]

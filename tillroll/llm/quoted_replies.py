@@ -1,12 +1,14 @@
 """Conversations from messages that quote each other, as in mail and forums.
 
 A message's lines begin with as many ``>`` as their quote level. Its own lines are
-the body; each run of quoted lines is a passage. Passages and bodies are compared
-by a digest of their words (case and white space don't count), and a message
-replies to the one it quotes at the lowest level it can be linked at: best to one
-whose body and own quotation it repeats, else to the one with the longest passage.
-The original of a passage is the earliest message, by id, whose body or paragraph
-it is. Replies then form trees, and each message gets its tree and its depth there.
+the body; each run of lines quoted at one level is a passage, however deep. Passages
+and bodies are compared as a whole, by paragraph and by line, so a reply may quote
+only parts. Their words are compared by digest (case and white space don't count),
+and a message replies to the one it quotes at the lowest level it can be linked at:
+best to one whose body and own quotation it repeats, else to the one with the longest
+part in common. The original of a part is the earliest message, by id, whose body,
+paragraph or line it is. Replies then form trees, and each message gets its tree and
+its depth there.
 
 NULL and empty messages are kept, with NULL or empty bodies, and link with nothing.
 Rows that repeat an id share the links of all of them.
@@ -19,13 +21,21 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-QUOTE_LEVELS = 3
+MARKS = "^(?:> ?+)++"
 
 
-def _passages(text: str, level: int) -> Column:
-    """Runs of lines quoted at exactly ``level``."""
-    marks = f"(?:> ?+){{{level}}}(?!>)"
-    return F.regexp_extract_all(text, F.lit(f"(?m)(?:^{marks}[^\\n]*+\\n?+)++"), F.lit(0))
+def _passages(text: str) -> Column:
+    """Runs of lines quoted at one level: the level, and the lines without quote marks."""
+
+    def numbered(line: Column) -> Column:
+        level = F.length(F.replace(F.regexp_extract(line, MARKS, 0), F.lit(" "), F.lit("")))
+        return F.concat(level.cast("string"), F.lit(":"), F.regexp_replace(line, MARKS, ""), F.lit("\n"))
+
+    lines = F.array_join(F.transform(F.split(text, "\n"), numbered), "")
+    runs = F.regexp_extract_all(lines, F.lit(r"(\d++):[^\n]*+\n(?:\1:[^\n]*+\n)*+"), F.lit(0))
+    level = lambda run: F.substring_index(run, ":", 1).cast("int")
+    passages = F.transform(runs, lambda x: F.struct(level(x).alias("level"), F.regexp_replace(x, r"(?dm)^\d++:", "").alias("lines")))
+    return F.filter(passages, lambda x: x["level"] > 0)
 
 
 def _words(passage: Column) -> Column:
@@ -34,6 +44,12 @@ def _words(passage: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(plain, r"\s++", " ")))
 
 
+def _parts(passage: Column) -> Column:
+    """The words of a passage as a whole, of its paragraphs and of its lines."""
+    parts = F.concat(F.array(passage), F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    return F.array_distinct(F.filter(F.transform(parts, _words), lambda x: x != ""))
+
+
 def without_quotes(text: str) -> Column:
     """A message's own lines."""
     return F.regexp_replace(F.regexp_replace(text, r"(?m)^>[^\n]*+\n?+", ""), r"^\n++|\n++$", "")
@@ -42,26 +58,23 @@ def without_quotes(text: str) -> Column:
 def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
     """(id, parent): the message that each reply quotes; only replies whose original is found."""
     given = messages.select(F.col(key).alias("id"), F.regexp_replace(text, "\r\n?", "\n").alias("text")).where("id is not null and text is not null")
-    given = given.withColumn("body", without_quotes("text"))
-    levels = [F.transform(_passages("text", k), _words) for k in range(1, QUOTE_LEVELS + 1)]
-    nested = [F.array_join(x, "\n") for x in levels]
+    given = given.withColumns({"body": without_quotes("text"), "passages": _passages("text")})
+    nested = [F.array_join(F.transform(F.filter("passages", lambda x: x["level"] == k), lambda x: _words(x["lines"])), "\n") for k in (1, 2)]
 
     def digest(*parts: Column) -> Column:
         return F.unhex(F.md5(F.concat_ws("\x01", *parts)))
 
-    paragraphs = F.transform(F.concat(F.array("body"), F.split("body", r"\n\s*\n")), _words)
-    own = F.transform(F.filter(F.array_distinct(paragraphs), lambda x: x != ""), lambda x: digest(x))
+    own = F.transform(_parts(F.col("body")), lambda x: digest(x))
     whole = F.when(_words(F.col("body")) != "", F.array(digest(_words(F.col("body")), nested[0])))
     originals = given.select("id", F.explode(F.concat(own, F.coalesce(whole, F.array().cast("array<binary>")))).alias("digest"))
     originals = originals.groupBy("digest").agg(F.min("id").alias("parent"))
 
-    def passages(level: int) -> Column:
-        seen = F.filter(levels[level - 1], lambda x: x != "")
-        return F.transform(seen, lambda x: F.struct(F.lit(-level).alias("level"), F.length(x).alias("size"), digest(x).alias("digest")))
+    def quoted(passage: Column) -> Column:
+        return F.transform(_parts(passage["lines"]), lambda x: F.struct((-passage["level"]).alias("level"), F.length(x).alias("size"), digest(x).alias("digest")))
 
-    found = [passages(k) for k in range(1, QUOTE_LEVELS + 1)]
+    found = F.flatten(F.transform("passages", quoted))
     context = F.when(nested[0] != "", F.array(F.struct(F.lit(0).alias("level"), F.length(nested[0]).alias("size"), digest(nested[0], nested[1]).alias("digest"))))
-    quotes = given.where(F.col("text").rlike("(?m)^>")).select("id", F.inline(F.concat(F.coalesce(context, F.filter(found[0], lambda x: F.lit(False))), *found)))
+    quotes = given.where(F.col("text").rlike("(?m)^>")).select("id", F.inline(F.concat(F.coalesce(context, F.filter(found, lambda x: F.lit(False))), found)))
     linked = quotes.join(originals, "digest").where("parent < id")
     return linked.groupBy("id").agg(F.max_by("parent", F.struct("level", "size", "parent")).alias("parent"))
 
