@@ -14,7 +14,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.decontamination import cut_spans, find_contamination
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.repeated_text import removal_summary, repeated_ranges, text_without
-from tillroll.llm.spot_signatures import compared_fingerprints, with_next_text
+from tillroll.llm.spot_signatures import COMMON_WORDS, _word_hashes, compared_fingerprints, likeness, signature_sets, with_next_text
 from tillroll.llm.suffix_array import suffix_array
 
 WORDS = "the of and river stone cloud window paper garden morning engine letter wagon silver über näh 7 42".split()
@@ -123,6 +123,15 @@ def test_fingerprints_of_equal_texts_are_equal_and_edits_show(docs, texts):
     assert rows[1]["f"]["near_next"] > 0.8 > 0.1 > rows[4]["f"]["near_next"]
 
 
+@pytest.mark.parametrize("common, size", [(0, 60), (1, 60), (4, 60), (8, 200)])
+def test_a_change_shows_in_texts_with_few_common_words(common, size):
+    words = [f"noun{k}" for k in range(size)]
+    words[5 : 5 + 3 * common : 3] = ["on"] * common
+    changed = [*words[:-10], "changed", *words[-9:]]
+    a, b = signature_sets(pa.array([" ".join(words), " ".join(changed)]), _word_hashes(COMMON_WORDS))
+    assert 0.8 < likeness(a, b) < 1
+
+
 def test_empty_tables_give_empty_results(docs):
     empty = docs.limit(0)
     assert near_duplicate_groups(empty).count() == 0

@@ -2,9 +2,10 @@
 
 A spot is a common word (an anchor such as "the") and the two content words that
 follow it; what a document says between common words identifies it, while menus
-and link lists leave few spots. A text without any spot uses all its three-word
-windows, and one without words its characters as a whole, so every text but the
-empty one has signatures. The fingerprint is the sorted set of signatures.
+and link lists leave few spots. A text with fewer than five spots, or less than one
+for every ten words, adds all its three-word windows, so that a change anywhere shows.
+One without words uses its characters as a whole, so every text but the empty one has
+signatures. The fingerprint is the sorted set of signatures.
 
 Sets are partitioned by length: two sets can be alike to a degree t only if the
 shorter has at least t times the length of the longer, so pairs from partitions
@@ -32,6 +33,8 @@ le la les un une et ou de du des est sont dans en que qui pour par sur pas au ce
 el los las uno y o es son del al con por para se no su lo como más
 """.split()
 CHAIN = 2
+FEW_SPOTS = 5
+WORDS_A_SPOT = 10
 NO_HASH = np.uint64(0x165667B19E3779F9)
 
 
@@ -64,8 +67,8 @@ def signature_sets(column: pa.Array, anchors: np.ndarray) -> list[np.ndarray]:
         texts = SpanHasher(part.data)(part.offsets[:-1], part.offsets[1:])
         for i in range(len(part)):
             own = chain[bounds[i] : bounds[i + 1]]
-            if not len(own):
-                own = windows[window_bounds[i] : window_bounds[i + 1]]
+            if len(own) < FEW_SPOTS or len(own) * WORDS_A_SPOT < words.bounds[i + 1] - words.bounds[i]:
+                own = np.concatenate([own, windows[window_bounds[i] : window_bounds[i + 1]]])
             if not len(own) and part.offsets[i + 1] > part.offsets[i]:
                 own = texts[i : i + 1]
             sets.append(np.unique((own >> np.uint64(32)).astype("<u4")))
