@@ -88,14 +88,14 @@ def test_repeated_strings_match_a_count_of_all_strings(docs, texts, width):
 
 
 def test_benchmark_words_match_a_search_for_every_window(spark, docs, texts):
-    items = [(1, " ".join(texts[5].split()[45:70]).upper()), (2, "word"), (3, None), (4, "!?"), (None, "river1"), (5, prose(99, 12)), (2, "word")]
+    items = [(1, " ".join(texts[5].split()[45:70]).upper()), (2, "word"), (3, None), (4, "!?"), (None, "river1"), (None, " ".join(texts[6].split()[5:20])), (5, prose(99, 12)), (2, "word")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = {}
     for item, text in items:
         words = pattern.findall(lowered(text))
-        for at in range(max(1, len(words) - 9)) if words and item else ():
-            windows.setdefault(tuple(words[at : at + 10]), set()).add(str(item))
+        for at in range(max(1, len(words) - 9)) if words else ():
+            windows.setdefault(tuple(words[at : at + 10]), set()).update([str(item)] if item else [])
     found = find_contamination(docs, benchmark).withColumn("left", cut_spans("text", "contamination.spans"))
     rows = {r["doc_id"]: r for r in found.collect()}
     for i, text in enumerate(texts):

@@ -6,7 +6,8 @@ document; an item of fewer words is one window. Each batch of documents is a
 shard with an FM-index of its own. Passages that hold a word no item has can't
 match there, so the index keeps only the stretches between such words.
 
-NULL and empty texts have no words, and items without words or id match nothing.
+NULL and empty texts have no words, and items without words match nothing. Passages
+of items without an id count and are cut like others, but aren't in the list of items.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def search_shard(column: pa.Array, phrases: Phrases) -> tuple[np.ndarray, dict[i
 
     found: dict[int, tuple[set, list[dict]]] = {}
     for own_row, own_phrase in set(zip(row[at].tolist(), phrase.tolist())):
-        found.setdefault(own_row, (set(), []))[0].update(phrases.names[phrases.items[own_phrase]].tolist())
+        found.setdefault(own_row, (set(), []))[0].update(x for x in phrases.names[phrases.items[own_phrase]].tolist() if x is not None)
     marks = np.zeros(len(ids) + 1, np.int64)
     np.add.at(marks, at, 1)
     np.add.at(marks, at + phrases.sizes[phrase], -1)
@@ -159,11 +160,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
 
     The items are searched in blocks of about 8 MB of text, each sent to all tasks.
     """
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("string").alias("item"), "text")
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, found = 1 + size // BLOCK_BYTES, None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         texts = pa.concat_arrays(own["text"].chunks) if own.num_rows else pa.array([], pa.string())
         found = found_phrases(benchmark_phrases(own["item"].to_pylist(), texts), text, found)
     return docs.withColumn(output, found)
