@@ -138,7 +138,9 @@ def _blocks(nodes: DataFrame, block_height: int, *kept: str) -> DataFrame:
     them, and are no higher than these need.
     """
     width = ARITY**block_height
-    gathered = nodes.groupBy("tree", "size", F.floor(F.col("place") / width).alias("block")).agg(
+    # Dealt by block: the places of a large tree may come from a join that gathered the whole tree.
+    dealt = nodes.withColumn("block", F.floor(F.col("place") / width)).repartition("tree", "block")
+    gathered = dealt.groupBy("tree", "size", "block").agg(
         F.array_sort(F.collect_list(F.struct("place", "digest", *kept))).alias("members")
     )
     height = sum(((F.col("size") > ARITY**below).cast("int") for below in range(block_height)), F.lit(0))
