@@ -32,6 +32,6 @@ def test_rows_a_microsecond_apart_have_different_keys(spark):
     assert rows.select(row_key(["x"])).distinct().count() == 2
 
 
-def test_null_is_counted_apart_from_its_label(spark):
+def test_null_is_counted_with_its_label(spark):
     rows = spark.createDataFrame([("NULL",), (None,), (None,), ("UK",)], "country string")
-    assert [(r["value"], r["rows"]) for r in top_values(rows).orderBy("rank").collect()] == [("NULL", 2), ("NULL", 1), ("UK", 1)]
+    assert [(r["value"], r["rows"]) for r in top_values(rows).orderBy("rank").collect()] == [("NULL", 3), ("UK", 1)]

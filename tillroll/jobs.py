@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULTS
 from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries, trends
-from tillroll.plans import warehouse
+from tillroll.plans import refresh, warehouse
 from tillroll.session import materialize, stored
 from tillroll.sources import csv_exports, extracts, sinks, staged_csv
 from tillroll.sources.tables import read_table, table_path
@@ -469,60 +469,110 @@ def reload_staged_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
 # Warehouse jobs -----------------------------------------------------------------
 
 
+def _warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The one warehouse of the tables in ``tables_dir``; each build replaces its tables."""
+    return f"{warehouse.default_warehouse_dir(spark, tables_dir)}/warehouse"
+
+
+def _staging(spark: SparkSession, tables_dir: str, out: str, restage: bool) -> DataFrame:
+    """Staging lines to build marts from: cleaned anew, or as the warehouse holds them."""
+    if restage:
+        return warehouse.stage_lines(retail_lines(spark, tables_dir), out)
+    return warehouse.read_warehouse_table(spark, out, "stg_transactions")
+
+
 def build_warehouse(spark: SparkSession, tables_dir: str, marts_chosen=None, out_dir: str | None = None) -> DataFrame:
-    """Write raw, staging, both dimensions and the chosen marts; report row counts."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    return warehouse.build_warehouse(retail_lines(spark, tables_dir), out, marts_chosen)
+    """Write raw, staging, both dimensions and the chosen marts; report row counts.
+
+    Without ``out_dir`` the tables' own warehouse is built, replacing what it held.
+    """
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    return sinks.small_frame(warehouse.build_warehouse(retail_lines(spark, tables_dir), out, marts_chosen))
+
 
+def incremental_warehouse_refresh(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, expected=None
+) -> DataFrame:
+    """Bring a warehouse up to date with the daily feed, validate and export it; report what changed.
+
+    ``out_dir`` names a warehouse that :func:`build_warehouse` left; only deliveries that have
+    arrived since its last refresh are added. Without it, one is built first from the extracts.
+    """
+    out = out_dir
+    if out is None:
+        out = _job_dir(spark, tables_dir, "incremental_warehouse_refresh")
+        warehouse.build_warehouse(retail_lines(spark, tables_dir), out)
+    return refresh.refresh_warehouse(spark, out, feed.feed_stream(spark, table_path(tables_dir, "line_feed")), expected)
 
-def run_kpi_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the KPI, monthly revenue and customer order marts; report their sizes."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    return warehouse.run_kpi_marts(retail_lines(spark, tables_dir), out)
 
+def run_kpi_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, restage: bool = True) -> DataFrame:
+    """Write the KPI, monthly revenue and customer order marts; report their sizes.
 
-def run_cohort_retention(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    Like the other mart jobs, this cleans the extracts first; with ``restage=False`` it
+    starts from the staging table that the warehouse already has.
+    """
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    return sinks.small_frame(warehouse.run_kpi_marts(_staging(spark, tables_dir, out, restage), out))
+
+
+def run_cohort_retention(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, restage: bool = True
+) -> DataFrame:
     """Write the cohort mart and return its summary."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    return warehouse.run_cohort_retention(retail_lines(spark, tables_dir), out)
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    return sinks.small_frame(warehouse.run_cohort_retention(_staging(spark, tables_dir, out, restage), out))
 
 
-def run_rfm_segmentation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_rfm_segmentation(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, restage: bool = True
+) -> DataFrame:
     """Write the RFM mart and return its summary with segment counts."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    return warehouse.run_rfm_segmentation(retail_lines(spark, tables_dir), out)
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    return sinks.small_frame(warehouse.run_rfm_segmentation(_staging(spark, tables_dir, out, restage), out))
 
 
-def run_revenue_at_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_revenue_at_risk(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, restage: bool = True
+) -> DataFrame:
     """Write the at-risk mart and return tier counts and revenue concentration."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    return warehouse.run_revenue_at_risk(retail_lines(spark, tables_dir), out)
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    return sinks.small_frame(warehouse.run_revenue_at_risk(_staging(spark, tables_dir, out, restage), out))
 
 
-def run_product_market_analysis(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_product_market_analysis(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, restage: bool = True
+) -> DataFrame:
     """Write the product and country marts and return leaders and the home share."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    return warehouse.run_product_market_analysis(retail_lines(spark, tables_dir), out)
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    return sinks.small_frame(warehouse.run_product_market_analysis(_staging(spark, tables_dir, out, restage), out))
 
 
 def validate_warehouse(
-    spark: SparkSession, tables_dir: str, expected=None, out_dir: str | None = None, raise_on_failure: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    expected=None,
+    out_dir: str | None = None,
+    raise_on_failure: bool = False,
+    rebuild: bool = True,
 ) -> DataFrame:
     """Build the warehouse, run the 27 checks and write the validation report.
 
     Returns the verdict row; with ``raise_on_failure`` a failed check raises
-    after the report is written (the command-line job does this).
+    after the report is written (the command-line job does this). With
+    ``rebuild=False`` the warehouse is checked as it is.
     """
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    warehouse.build_warehouse(retail_lines(spark, tables_dir), out)
-    return warehouse.validate_warehouse(spark, out, expected, raise_on_failure)
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    if rebuild:
+        warehouse.build_warehouse(retail_lines(spark, tables_dir), out)
+    return sinks.small_frame(warehouse.validate_warehouse(spark, out, expected, raise_on_failure))
 
 
-def export_marts(spark: SparkSession, tables_dir: str, chosen=None, out_dir: str | None = None) -> DataFrame:
+def export_marts(
+    spark: SparkSession, tables_dir: str, chosen=None, out_dir: str | None = None, restage: bool = True
+) -> DataFrame:
     """Write one CSV per non-empty mart and a manifest for the report pages."""
-    out = out_dir or _job_dir(spark, tables_dir, "warehouse")
-    lines = warehouse.stage_lines(retail_lines(spark, tables_dir), out)
-    warehouse.build_marts(lines, out, chosen)
+    out = out_dir or _warehouse_dir(spark, tables_dir)
+    warehouse.build_marts(_staging(spark, tables_dir, out, restage), out, chosen)
     return warehouse.export_marts(spark, out, f"{out}/exports", chosen)
 
 

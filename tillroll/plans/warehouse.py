@@ -144,33 +144,28 @@ def build_warehouse(
     return report
 
 
-def _lines_for_marts(raw: DataFrame, warehouse: str, settings: Settings) -> DataFrame:
-    return stage_lines(raw, warehouse, settings)
-
-
-def run_kpi_marts(raw: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_kpi_marts(lines: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the KPI, monthly revenue and customer order marts; report their sizes."""
-    spark = raw.sparkSession
-    lines = _lines_for_marts(raw, warehouse, settings)
+    spark = lines.sparkSession
     names = build_marts(lines, warehouse, ["mart_executive_kpis", "mart_monthly_revenue", "mart_customer_orders"], settings)
     report = row_counts(spark, warehouse, names)
     write_json(report, table_path(warehouse, "_reports/kpi_marts"))
     return report
 
 
-def run_cohort_retention(raw: DataFrame, warehouse: str, month: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
+def run_cohort_retention(lines: DataFrame, warehouse: str, month: int = 3, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the cohort mart and summarise it."""
-    spark = raw.sparkSession
-    build_marts(_lines_for_marts(raw, warehouse, settings), warehouse, ["mart_cohort_retention"], settings)
+    spark = lines.sparkSession
+    build_marts(lines, warehouse, ["mart_cohort_retention"], settings)
     summary = summaries.cohort_summary(read_warehouse_table(spark, warehouse, "mart_cohort_retention"), month)
     write_json(summary, table_path(warehouse, "_reports/cohort_retention"))
     return summary
 
 
-def run_rfm_segmentation(raw: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_rfm_segmentation(lines: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the RFM mart and summarise it with segment counts."""
-    spark = raw.sparkSession
-    build_marts(_lines_for_marts(raw, warehouse, settings), warehouse, ["mart_customer_rfm"], settings)
+    spark = lines.sparkSession
+    build_marts(lines, warehouse, ["mart_customer_rfm"], settings)
     rfm = read_warehouse_table(spark, warehouse, "mart_customer_rfm")
     counts = summaries.segment_counts(rfm).agg(
         F.coalesce(
@@ -183,10 +178,9 @@ def run_rfm_segmentation(raw: DataFrame, warehouse: str, settings: Settings = DE
     return summary
 
 
-def run_revenue_at_risk(raw: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_revenue_at_risk(lines: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the at-risk mart; summarise tiers and revenue concentration."""
-    spark = raw.sparkSession
-    lines = _lines_for_marts(raw, warehouse, settings)
+    spark = lines.sparkSession
     build_marts(lines, warehouse, ["mart_revenue_at_risk", "mart_customer_orders"], settings)
     risk = read_warehouse_table(spark, warehouse, "mart_revenue_at_risk")
     orders = read_warehouse_table(spark, warehouse, "mart_customer_orders")
@@ -203,10 +197,9 @@ def run_revenue_at_risk(raw: DataFrame, warehouse: str, settings: Settings = DEF
     return summary
 
 
-def run_product_market_analysis(raw: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
+def run_product_market_analysis(lines: DataFrame, warehouse: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the product and country marts; summarise leaders and the home share."""
-    spark = raw.sparkSession
-    lines = _lines_for_marts(raw, warehouse, settings)
+    spark = lines.sparkSession
     build_marts(lines, warehouse, ["mart_product_performance", "mart_country_performance"], settings)
     products = read_warehouse_table(spark, warehouse, "mart_product_performance")
     countries = read_warehouse_table(spark, warehouse, "mart_country_performance")

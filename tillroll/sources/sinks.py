@@ -52,6 +52,11 @@ def write_json(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").json(path)
 
 
+def small_frame(df: DataFrame) -> DataFrame:
+    """A report of few rows as it is now, whatever happens to the tables it was read from."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
