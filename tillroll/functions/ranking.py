@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -190,6 +189,26 @@ def with_ntile(df: DataFrame, keys: list[SortKey], k: int, out: str, materialize
     return ranked.frame.withColumn(out, ntile_of(F.col("_ntile_pos"), ranked.rows, k)).drop("_ntile_pos")
 
 
+def with_ntiles_by(df: DataFrame, group: str, keys: list[SortKey], tiles: dict[str, int]) -> DataFrame:
+    """Add NTILE(k) within each of few groups for every ``{name: k}`` of ``tiles``.
+
+    All groups are ranked at once: a row's place in its group is its global
+    position after the rows of smaller groups. ``df`` must be materialized.
+    """
+    ranked = global_positions(df, [SortKey(group), *keys], position_col="_ntile_pos", materialized=True).frame
+    before = F.sum("_ntile_rows").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1))
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_ntile_rows")).withColumn("_ntile_before", F.coalesce(before, F.lit(0)))
+    placed = ranked.join(sizes, group)
+    position, rows = F.col("_ntile_pos") - F.col("_ntile_before"), F.col("_ntile_rows")
+    tile = {}
+    for name, k in tiles.items():
+        small = F.floor(rows / k)
+        large = (rows % k) * (small + 1)
+        after = F.floor((position - 1 - large) / F.greatest(small, F.lit(1))) + rows % k + 1
+        tile[name] = F.when(position <= large, F.floor((position - 1) / (small + 1)) + 1).otherwise(after).cast("int")
+    return placed.withColumns(tile).drop("_ntile_pos", "_ntile_rows", "_ntile_before")
+
+
 def exact_quantiles(values: DataFrame, column: str, probabilities: list[float]) -> list[float | None]:
     """Linearly interpolated quantiles of a numeric column, NULLs skipped.
 
@@ -227,7 +246,3 @@ def exact_quantiles(values: DataFrame, column: str, probabilities: list[float])
         h, lo, hi = wanted[p]
         out.append(value_at[lo] + (h - lo) * (value_at[hi] - value_at[lo]))
     return out
-
-
-def to_decimal(value) -> Decimal | None:
-    return None if value is None else Decimal(value)

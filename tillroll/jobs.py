@@ -13,7 +13,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import DEFAULTS
-from tillroll.operators import cleaning, dimensions, marts, profiling, quality, reports, summaries, trends
+from tillroll.operators import (
+    baskets,
+    cancellations,
+    causes,
+    cleaning,
+    dimensions,
+    history,
+    marts,
+    outlook,
+    profiling,
+    quality,
+    reports,
+    seasons,
+    summaries,
+    trends,
+)
 from tillroll.plans import refresh, warehouse
 from tillroll.session import materialize, stored
 from tillroll.sources import csv_exports, extracts, sinks, staged_csv
@@ -289,6 +304,52 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Customers and products in detail ----------------------------------------------
+
+
+def cancellation_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canceled units matched to the purchases they reverse, last in first out."""
+    return cancellations.cancellation_matching(staged_lines(spark, tables_dir))
+
+
+def country_bundles(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """The pairs of products most often bought together in each country, with their lift."""
+    return baskets.country_bundles(staged_lines(spark, tables_dir), read_table(spark, tables_dir, "admin_codes"), k)
+
+
+def cancellation_causes(
+    spark: SparkSession, tables_dir: str, min_invoices: int = 200, min_rate: float = 20, lift: float = 2
+) -> DataFrame:
+    """Products, countries, months, prices and quantities, alone or combined, that are canceled far more often."""
+    return causes.cancellation_causes(staged_lines(spark, tables_dir), min_invoices, min_rate, lift)
+
+
+def weekly_customer_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM segment sizes and at-risk tier counts at every weekly date."""
+    return history.weekly_customer_review(stored(staged_lines(spark, tables_dir)))
+
+
+def repurchase_propensity(spark: SparkSession, tables_dir: str, horizon: int = 90, score_date=None) -> DataFrame:
+    """How likely each customer is to buy again within 90 days, and whether it did."""
+    return outlook.repurchase_propensity(staged_lines(spark, tables_dir), horizon, score_date)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, horizon: int = 182, score_date=None) -> DataFrame:
+    """Expected orders and revenue of each customer over the next half-year."""
+    return outlook.customer_lifetime_value(staged_lines(spark, tables_dir), horizon, score_date)
+
+
+def market_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's monthly revenue split into trend, season and rest."""
+    return seasons.market_seasonality(staged_lines(spark, tables_dir))
+
+
+def post_purchase_emails(spark: SparkSession, tables_dir: str, as_of=None, days=(14, 45), k: int = 3) -> DataFrame:
+    """E-mails due to one-time buyers, each with best sellers the buyer doesn't have yet."""
+    lines = stored(staged_lines(spark, tables_dir))
+    return baskets.post_purchase_emails(lines, read_table(spark, tables_dir, "admin_codes"), as_of, days, k)
+
+
 # Profiling ----------------------------------------------------------------
 
 
