@@ -5,7 +5,7 @@ import pytest
 from tests.oracle import compare
 from tillroll import jobs
 from tillroll.operators import cleaning_sql, quality_sql, summaries_sql
-from tillroll.plans import warehouse_sql
+from tillroll.plans import refresh_sql, warehouse_sql
 from tillroll.sources import csv_exports_sql
 from tillroll.streaming import feed_sql
 
@@ -22,6 +22,9 @@ CASES = {
     "run_revenue_at_risk": warehouse_sql.RUN_REVENUE_AT_RISK_SQL,
     "run_product_market_analysis": warehouse_sql.RUN_PRODUCT_MARKET_ANALYSIS_SQL,
     "validate_warehouse": warehouse_sql.VALIDATE_WAREHOUSE_SQL,
+    "incremental_warehouse_refresh": refresh_sql.INCREMENTAL_WAREHOUSE_REFRESH_SQL,
+    "restate_overlapping_extracts": refresh_sql.RESTATE_OVERLAPPING_EXTRACTS_SQL,
+    "stream_revenue_at_risk": feed_sql.STREAM_REVENUE_AT_RISK_SQL,
     "feed_incremental_load": feed_sql.FEED_INCREMENTAL_LOAD_SQL,
     "feed_batch_profile": feed_sql.FEED_BATCH_PROFILE_SQL,
     "stream_monthly_revenue": feed_sql.STREAM_MONTHLY_REVENUE_SQL,

@@ -29,7 +29,7 @@ from tillroll.operators import (
     summaries,
     trends,
 )
-from tillroll.plans import refresh, warehouse
+from tillroll.plans import refresh, restatement, warehouse
 from tillroll.session import materialize, stored
 from tillroll.sources import csv_exports, extracts, sinks, staged_csv
 from tillroll.sources.tables import read_table, table_path
@@ -566,6 +566,12 @@ def incremental_warehouse_refresh(
     return refresh.refresh_warehouse(spark, out, feed.feed_stream(spark, table_path(tables_dir, "line_feed")), expected)
 
 
+def restate_overlapping_extracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the warehouse with lines of overlapping extracts counted once; show each KPI's correction."""
+    out = out_dir or _job_dir(spark, tables_dir, "restate_overlapping_extracts")
+    return restatement.restate_overlapping_extracts(staged_lines(spark, tables_dir), out)
+
+
 def run_kpi_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, restage: bool = True) -> DataFrame:
     """Write the KPI, monthly revenue and customer order marts; report their sizes.
 
@@ -705,6 +711,13 @@ def stream_segment_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
     return mart.current(spark, loader.state_root)
 
 
+def stream_revenue_at_risk(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed and keep the at-risk customer list current over extracts and feed."""
+    mart = feed.revenue_at_risk_state(staged_lines(spark, tables_dir))
+    loader = _run_feed(spark, tables_dir, "stream_revenue_at_risk", [mart], out_dir)
+    return mart.current(spark, loader.state_root)
+
+
 def feed_batch_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-delivery profile of the raw feed, computed as the stream is read."""
     out = out_dir or _job_dir(spark, tables_dir, "feed_batch_profile")

@@ -11,6 +11,7 @@ from tillroll.operators.marts_sql import (
     dim_date_sql,
     executive_kpis_sql,
     monthly_revenue_sql,
+    revenue_at_risk_sql,
 )
 
 STAGING = (
@@ -46,6 +47,8 @@ STREAM_SEGMENT_COUNTS_SQL = f"""
 SELECT customer_segment, count(*) AS customers FROM ({customer_rfm_sql(UNION_LINES_CTE)}) GROUP BY 1
 """
 
+STREAM_REVENUE_AT_RISK_SQL = revenue_at_risk_sql(UNION_LINES_CTE)
+
 STREAM_DAILY_SALES_SQL = f"""
 WITH {FEED_LINES_CTE}
 SELECT CAST(invoice_date AS DATE) AS sales_date,
