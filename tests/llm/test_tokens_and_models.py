@@ -5,12 +5,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.language import document_languages
 from tillroll.llm.packing import pack_documents
-from tillroll.llm.quality import document_quality
+from tillroll.llm.quality import document_quality, text_indicators
 from tillroll.llm.quoted_replies import quoted_conversations
 from tillroll.llm.token_counts import PieceAutomaton, sentencepiece_vocabulary
 from tillroll.llm.token_ids import TokenizerFile
@@ -135,3 +136,15 @@ def test_replies_find_what_they_quote_in_part_or_deeply(spark):
     ]
     found = quoted_conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("message_id").collect()
     assert [r["parent_id"] for r in found] == [None, 1, 1, 1, 1, 2, None]
+
+
+def test_quality_indicators_of_a_text_ignore_its_neighbours():
+    texts = ["SAME same!", "same", "", "same same ## x", None, "THE END", "THE END"]
+
+    def indicators(rows):
+        blocks = list(text_indicators(pa.array(rows, pa.string())))
+        sizes = np.concatenate([n for n, _ in blocks])
+        return [x.tolist() for x in np.split(np.concatenate([x for _, x in blocks]), np.cumsum(sizes)[:-1])]
+
+    assert indicators(texts) == [indicators([x])[0] for x in texts]
+    assert indicators(texts[::-1]) == indicators(texts)[::-1]

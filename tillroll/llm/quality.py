@@ -35,7 +35,7 @@ class QualityModel:
 
 
 def _shape_trigrams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and buckets of the word-shape trigrams of a slice."""
+    """Positions and buckets of the word-shape trigrams of a slice; none spans two texts."""
     words = find_words(part, NOT_SPACE, None)
     if not len(words.starts):
         return words.starts, words.starts
@@ -44,10 +44,12 @@ def _shape_trigrams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum((part.data >= 97) & (part.data <= 122), out=totals[1, 1:])
     np.cumsum(~LETTERS_DIGITS[part.data], out=totals[2, 1:])
     upper, lower, symbols = totals[:, words.ends] - totals[:, words.starts]
+    row = np.repeat(np.arange(len(part)), np.diff(words.bounds))
     repeat = np.zeros(len(upper), np.int64)
-    repeat[1:] = words.hashes[1:] == words.hashes[:-1]
+    repeat[1:] = (words.hashes[1:] == words.hashes[:-1]) & (row[1:] == row[:-1])
     shape = repeat + 2 * ((upper > 1) & (lower == 0)) + 4 * np.minimum(symbols, 3)
-    return words.starts[2:], (shape[2:] * 256 + shape[1:-1] * 16 + shape[:-2]) * 7 % BUCKETS
+    within = row[2:] == row[:-2]
+    return words.starts[2:][within], ((shape[2:] * 256 + shape[1:-1] * 16 + shape[:-2]) * 7 % BUCKETS)[within]
 
 
 def text_indicators(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
