@@ -31,8 +31,7 @@ from tillroll.llm.text_arrays import NOT_SPACE, SLICE_ROWS, find_words, text_sli
 from tillroll.session import materialize, scratch_path
 
 SHINGLE_WORDS = 5
-FREQUENT_KEPT = 200_000
-COUNTED_AT_ONCE = 1 << 19
+COUNTERS = 1 << 20
 SKETCH = 16
 
 
@@ -45,33 +44,26 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[bounds[i] : bounds[i + 1]])
 
 
-def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts, sorted by shingle.
+def shingle_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """How often shingles occur in all texts, by the last bits of their hash.
 
-    Tasks count about half a million shingles at a time and report those met three
-    times or more. The counts only order shingles, so being a little low is harmless.
+    The table has a fixed size, so shingles share places; they only add a little to each
+    other's count, which is used to put shingles in order. Every task counts all its texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def report() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[times > 2]), pa.array(times[times > 2])], ["shingle", "times"])
-
+        times = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                waiting.append(window_hashes(find_words(part, NOT_SPACE), width)[0].view(np.int64))
-                size += len(waiting[-1])
-                if size >= COUNTED_AT_ONCE:
-                    yield report()
-                    waiting, size = [], 0
-        if waiting:
-            yield report()
+                hashes = window_hashes(find_words(part, NOT_SPACE), width)[0]
+                np.add.at(times, (hashes & np.uint64(COUNTERS - 1)).view(np.int64), 1)
+        place = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), pa.array(times[place])], ["place", "times"])
 
-    counted = docs.select(text).mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-    kept = counted.orderBy(F.desc("times"), "shingle").limit(FREQUENT_KEPT).toArrow().sort_by("shingle")
-    return kept["shingle"].to_numpy(), kept["times"].to_numpy()
+    counted = docs.select(text).mapInArrow(count, "place int, times long").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(COUNTERS, np.int64)
+    times[counted["place"].to_numpy()] = counted["times"].to_numpy()
+    return times
 
 
 def _shared_at_least(size: Column | int, other: Column | int, percent: int) -> Column:
@@ -82,15 +74,15 @@ def _shared_at_least(size: Column | int, other: Column | int, percent: int) -> C
 def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Size, digest, group, lowest hashes (a sketch) and first shingles of every document's set.
 
-    ``typical`` is the number of frequent shingles per thousand.
+    ``typical`` is the number of frequent shingles per thousand, those met more than twice as often as usual.
 
     Each task lists the first shingles of a group once, however many copies it meets.
     """
-    frequent, times = frequent_shingles(docs, text, width)
-    broadcast = docs.sparkSession.sparkContext.broadcast((frequent, times))
+    broadcast = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, times = broadcast.value
+        times = broadcast.value
+        usual = times.sum() / COUNTERS
         listed: set[int] = set()
         for batch in batches:
             sizes, digests, groups, shares, sketches, prefixes = [], [], [], [], [], []
@@ -98,16 +90,13 @@ def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
                 n = len(own)
                 first, order = own[:0], own[:0]
                 if n:
-                    order = np.zeros(n, np.int64)
-                    if len(frequent):
-                        at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                        order = np.where(frequent[at] == own, times[at], 0)
+                    order = times[own & (COUNTERS - 1)]
                     first = own[np.argsort(order, kind="stable")[: n - -(-percent * n // 100) + 1]]
                 group = int.from_bytes(hashlib.blake2b(first.tobytes(), digest_size=8, salt=n.to_bytes(8, "little")).digest(), "little", signed=True)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 groups.append(group)
-                shares.append(1000 * np.count_nonzero(order) // max(n, 1))
+                shares.append(1000 * np.count_nonzero(order > 2 * usual + 2) // max(n, 1))
                 sketches.append(own[:SKETCH])
                 prefixes.append(None if group in listed or not n else first)
                 listed.add(group)
