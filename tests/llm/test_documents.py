@@ -58,21 +58,30 @@ def test_connected_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 1 for i in range(1, 41)} | {100 + i: 100 for i in range(30)}
 
 
-def test_near_duplicates_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("width, percent", [(5, 80), (4, 85), (2, 50)])
+def test_near_duplicates_match_all_pairs(docs, texts, width, percent):
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
-        sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set())
     component = list(range(len(sets)))
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
+                if a and b and 100 * len(a & b) >= percent * len(a | b):
                     component[i] = component[j] = min(component[i], component[j])
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(docs).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(docs, width=width, percent=percent).collect()}
     assert found == {10 * i: (len(sets[i]), 10 * component[i]) for i in range(len(sets))}
 
 
+def test_near_duplicates_of_rows_with_repeated_and_missing_ids(spark):
+    one, other = prose(31, 50), prose(32, 50)
+    rows = [(7, one), (7, other), (7, other), (9, one), (None, other), (None, prose(33, 50)), (3, None)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    by_id = Counter((r["doc_id"], r["component_id"]) for r in found)
+    assert by_id == {(7, 7): 3, (9, 7): 1, (None, 7): 1, (None, None): 1, (3, 3): 1}
+
+
 @pytest.mark.parametrize("width", [200, 80])
 def test_repeated_strings_match_a_count_of_all_strings(docs, texts, width):
     data = [(x or "").encode() for x in texts]

@@ -10,7 +10,7 @@ group, and only groups are paired. To find all components without listing all pa
 of a large group of copies, each document is first compared with the most typical
 one that shares a first shingle, which has the fewest changes of its own, and then
 with neighbours by size. The last round compares every remaining pair of documents
-that are not in one component and share enough first shingles to link.
+that are not in one component and share a first shingle early enough to link.
 
 NULL and wordless texts have no shingles and link with nothing.
 """
@@ -31,8 +31,8 @@ from tillroll.llm.text_arrays import NOT_SPACE, SLICE_ROWS, find_words, text_sli
 from tillroll.session import materialize, scratch_path
 
 SHINGLE_WORDS = 5
-FREQUENT_KEPT = 200_000
-COUNTED_AT_ONCE = 1 << 19
+COUNTERS = 1 << 22
+BLOCK = 1 << 16
 SKETCH = 16
 
 
@@ -45,33 +45,38 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[bounds[i] : bounds[i + 1]])
 
 
-def frequent_shingles(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts, sorted by shingle.
+def shingle_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """How often shingles occur in all texts, by the last bits of their hash.
 
-    Tasks count about half a million shingles at a time and report those met three
-    times or more. The counts only order shingles, so being a little low is harmless.
+    The table has a fixed size, so shingles share places; that only blurs the order that
+    the counts put shingles in. Tasks send their tables in compressed blocks, which are
+    added up one at a time.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def report() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found[times > 2]), pa.array(times[times > 2])], ["shingle", "times"])
-
+        times = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for part in text_slices(batch.column(0)):
-                waiting.append(window_hashes(find_words(part, NOT_SPACE), width)[0].view(np.int64))
-                size += len(waiting[-1])
-                if size >= COUNTED_AT_ONCE:
-                    yield report()
-                    waiting, size = [], 0
-        if waiting:
-            yield report()
+                hashes = window_hashes(find_words(part, NOT_SPACE), width)[0]
+                np.add.at(times, (hashes & np.uint64(COUNTERS - 1)).view(np.int64), np.uint32(1))
+        blocks = [(k, pa.compress(x.tobytes(), "zstd", asbytes=True)) for k, x in enumerate(times.reshape(-1, BLOCK)) if x.any()]
+        yield pa.RecordBatch.from_pylist([{"block": k, "times": x} for k, x in blocks], pa.schema({"block": pa.int64(), "times": pa.binary()}))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * BLOCK, "zstd"), np.uint32)
+                sums[k] = sums.get(k, 0) + own.astype(np.uint64)
+        for k, x in sums.items():
+            yield pa.RecordBatch.from_pylist([{"block": k, "times": np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes()}])
 
-    counted = docs.select(text).mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
-    kept = counted.orderBy(F.desc("times"), "shingle").limit(FREQUENT_KEPT).toArrow().sort_by("shingle")
-    return kept["shingle"].to_numpy(), kept["times"].to_numpy()
+    kinds = "block long, times binary"
+    found = docs.select(text).mapInArrow(count, kinds).repartition("block").mapInArrow(add, kinds).toArrow()
+    times = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
+    for k, x in zip(found["block"].to_pylist(), found["times"]):
+        times[k] = np.frombuffer(x.as_buffer(), np.uint32)
+    return times.ravel()
 
 
 def _shared_at_least(size: Column | int, other: Column | int, percent: int) -> Column:
@@ -82,32 +87,27 @@ def _shared_at_least(size: Column | int, other: Column | int, percent: int) -> C
 def profiles(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Size, digest, group, lowest hashes (a sketch) and first shingles of every document's set.
 
-    ``typical`` is the number of frequent shingles per thousand.
+    ``typical`` is higher for sets of more frequent shingles. The first shingles are the
+    rarest, in an order that is the same for all sets.
 
     Each task lists the first shingles of a group once, however many copies it meets.
     """
-    frequent, times = frequent_shingles(docs, text, width)
-    broadcast = docs.sparkSession.sparkContext.broadcast((frequent, times))
+    broadcast = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, times = broadcast.value
+        times = broadcast.value
         listed: set[int] = set()
         for batch in batches:
             sizes, digests, groups, shares, sketches, prefixes = [], [], [], [], [], []
             for own in shingle_sets(batch.column(1), width):
                 n = len(own)
-                first, order = own[:0], own[:0]
-                if n:
-                    order = np.zeros(n, np.int64)
-                    if len(frequent):
-                        at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
-                        order = np.where(frequent[at] == own, times[at], 0)
-                    first = own[np.argsort(order, kind="stable")[: n - -(-percent * n // 100) + 1]]
+                order = times[own & (COUNTERS - 1)]
+                first = own[np.argsort(order, kind="stable")[: n - -(-percent * n // 100) + 1]] if n else own
                 group = int.from_bytes(hashlib.blake2b(first.tobytes(), digest_size=8, salt=n.to_bytes(8, "little")).digest(), "little", signed=True)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 groups.append(group)
-                shares.append(1000 * np.count_nonzero(order) // max(n, 1))
+                shares.append(int(1000 * np.log2(order + 1.0).sum() / max(n, 1)))
                 sketches.append(own[:SKETCH])
                 prefixes.append(None if group in listed or not n else first)
                 listed.add(group)
@@ -191,35 +191,36 @@ def _mixed_seats(shared: DataFrame, labels: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = SHINGLE_WORDS, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id) of every row; a component is named by its smallest key.
 
-    ``percent`` is the least Jaccard similarity of a link. Rows that repeat a key
-    are one document each and share their key's smallest component.
+    ``percent`` is the least Jaccard similarity of a link. Rows that repeat a key or
+    have none are documents of their own, with one result each; a component without
+    any key is named NULL.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("hash")).alias("node"), F.col(text).alias("text"))
     path = scratch_path(spark, "near-duplicates")
-    profiles(docs, key, text, width, percent).withColumnRenamed(key, "node").write.parquet(f"{path}/profiles")
+    profiles(docs, "node", "text", width, percent).write.parquet(f"{path}/profiles")
     profile = spark.read.parquet(f"{path}/profiles")
     same_set = profile.where("size > 0").groupBy("size", "digest", "group").agg(F.min("node").alias("node"), F.first("sketch").alias("sketch"))
     same_set.write.parquet(f"{path}/sets")
     members = spark.read.parquet(f"{path}/sets")
 
-    postings = profile.where("first is not null").select("group", "size", "typical", F.explode("first").alias("shingle"))
-    postings = postings.repartition("shingle").groupBy("shingle", "group", "size").agg(F.max("typical").alias("typical"))
+    postings = profile.where("first is not null").select("group", "size", "typical", F.posexplode("first").alias("place", "shingle"))
+    postings = postings.repartition("shingle").groupBy("shingle", "group", "size", "place").agg(F.max("typical").alias("typical"))
     line = Window.partitionBy("shingle").orderBy("group")
     several = postings.withColumns({"before": F.lag("group").over(line), "after": F.lead("group").over(line)}).where("before is not null or after is not null")
-    several.select("shingle", "group", "size", "typical").write.parquet(f"{path}/shared")
+    several.select("shingle", "group", "size", "place", "typical").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
     crowded = members.groupBy("group").agg(F.count("*").alias("sets")).where("sets > 1")
     wanted = materialize(members.join(shared.select("group").union(crowded.select("group")).distinct(), "group", "left_semi").select("node"))
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    text_bits(join_list(texts, wanted, "node", "left_semi"), width).write.parquet(f"{path}/bits")
+    text_bits(join_list(docs, wanted, "node", "left_semi"), width).write.parquet(f"{path}/bits")
     bits = spark.read.parquet(f"{path}/bits")
 
     # Neighbours in groups, then groups with the typical one of each first shingle, then neighbours by
     # size. Copies have most of their lowest hashes in common; pairs without wait for the last round.
     inner = members.select("node", F.lag("node").over(Window.partitionBy("group").orderBy("node")).alias("beside")).where("beside is not null")
     labels = members.select("node", "group", F.col("node").alias("component"))
-    labels = _merged(labels, linked(texts, bits, inner.toDF("a", "b"), width, percent))
+    labels = _merged(labels, linked(docs, bits, inner.toDF("a", "b"), width, percent))
     one = materialize(members.groupBy("group").agg(F.min_by(F.struct("node", "sketch"), "node").alias("of")))
 
     def compare(pairs: DataFrame) -> DataFrame:
@@ -227,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         pairs = pairs.join(one.withColumnRenamed("of", "a"), "group").join(one.select(F.col("group").alias("before"), F.col("of").alias("b")), "before")
         alike = 2 * F.size(F.array_intersect("a.sketch", "b.sketch")) >= F.least(F.size("a.sketch"), F.size("b.sketch"))
         pairs = pairs.where(alike).select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
-        return _merged(labels, linked(texts, bits, pairs, width, percent))
+        return _merged(labels, linked(docs, bits, pairs, width, percent))
 
     place = F.struct("group", "component")
     seats = _mixed_seats(shared, labels)
@@ -235,28 +236,25 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     line = Window.partitionBy("shingle").orderBy("size", "group")
     labels = compare(_mixed_seats(shared, labels).withColumn("other", F.lag(place).over(line)))
 
-    # Pairs of different components whose sizes allow a link and that share enough first shingles:
-    # all others they could share are behind the first ones of one of them.
+    # Pairs of different components. The first shingle that two sets share has all others behind it,
+    # in both, so its places show how many they can share at most.
     seats = _mixed_seats(shared, labels)
     sides = seats.select("shingle", "component").distinct()
     meet = sides.withColumnRenamed("component", "component_a").join(sides.withColumnRenamed("component", "component_b"), "shingle").where("component_a <> component_b")
-    a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size"))) for side in "ab")
-    fits = (F.col("size_b") <= F.col("size_a")) & (F.col("size_b") * 100 >= F.col("size_a") * percent)
-    apart = meet.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(fits)
-    size = shared.groupBy("group").agg(F.first("size").alias("size"))
-    apart = apart.groupBy("group_a", "group_b", "component_a", "component_b").agg(F.count("*").alias("shared"))
-    apart = apart.join(size.toDF("group_a", "size_a"), "group_a").join(size.toDF("group_b", "size_b"), "group_b")
-    behind = F.ceil(F.col("size_a") * percent / 100 - 1e-9) - 1
-    apart = apart.where(F.col("shared") + behind >= _shared_at_least(F.col("size_a"), F.col("size_b"), percent))
+    a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size", "place"))) for side in "ab")
+    ordered = F.expr("size_b < size_a or size_b = size_a and component_b < component_a")
+    enough = F.expr("least(size_a - place_a, size_b - place_b)") >= _shared_at_least(F.col("size_a"), F.col("size_b"), percent)
+    apart = meet.join(a, ["shingle", "component_a"]).join(b, ["shingle", "component_b"]).where(ordered & enough)
+    apart = apart.select("group_a", "group_b", "component_a", "component_b").distinct()
     in_a, in_b = (labels.select(*(F.col(c).alias(f"{c}_{side}") for c in ("group", "component")), F.col("node").alias(side)) for side in "ab")
     across = apart.join(in_a, ["group_a", "component_a"]).join(in_b, ["group_b", "component_b"]).select("a", "b")
     within = in_a.join(in_b, (F.col("group_a") == F.col("group_b")) & (F.col("component_a") < F.col("component_b"))).select("a", "b")
     pairs = across.union(within).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    labels = _merged(labels, linked(texts, bits, pairs, width, percent)).withColumnRenamed("component", "component_id")
+    labels = _merged(labels, linked(docs, bits, pairs, width, percent)).withColumnRenamed("component", "component_id")
 
     named = members.drop("group").join(labels, "node").select("size", "digest", "component_id")
     found = profile.select("node", "size", "digest").join(named, ["size", "digest"], "left")
-    return found.select(F.col("node").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "node").alias("component_id"))
+    return found.select(F.col("node.key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "node")["key"].alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
