@@ -206,8 +206,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     postings = profile.where("first is not null").select("group", "size", "typical", F.posexplode("first").alias("place", "shingle"))
     postings = postings.repartition("shingle").groupBy("shingle", "group", "size", "place").agg(F.max("typical").alias("typical"))
-    line = Window.partitionBy("shingle").orderBy("group")
-    several = postings.withColumns({"before": F.lag("group").over(line), "after": F.lead("group").over(line)}).where("before is not null or after is not null")
+    # A link's smaller set has the shared shingle early, and the sizes are close. Places without such a partner go.
+    line = Window.partitionBy("shingle").orderBy("size", "group")
+    early = F.col("size") - F.col("place") >= _shared_at_least(F.col("size"), F.col("size"), percent)
+    below = F.last(F.when(early, F.col("size")), ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    several = postings.withColumns({"early": early, "below": below, "above": F.lead("size").over(line)})
+    several = several.where(f"below * 100 >= size * {percent} or early and size * 100 >= above * {percent}")
     several.select("shingle", "group", "size", "place", "typical").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
 
@@ -239,8 +243,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # Pairs of different components. The first shingle that two sets share has all others behind it,
     # in both, so its places show how many they can share at most.
     seats = _mixed_seats(shared, labels)
-    sides = seats.select("shingle", "component").distinct()
-    meet = sides.withColumnRenamed("component", "component_a").join(sides.withColumnRenamed("component", "component_b"), "shingle").where("component_a <> component_b")
+    sides = seats.groupBy("shingle", "component").agg(F.max(F.expr("size - place")).alias("left"), F.min("size").alias("least"), F.max("size").alias("most"))
+    side_a, side_b = (sides.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in sides.columns[1:])) for side in "ab")
+    likely = F.expr("least(left_a, left_b)") >= _shared_at_least(F.col("least_a"), F.col("least_b"), percent)
+    meet = side_a.join(side_b, "shingle").where(likely & F.expr(f"component_a <> component_b and most_b * 100 >= least_a * {percent} and least_b <= most_a"))
+    meet = meet.select("shingle", "component_a", "component_b")
     a, b = (seats.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "group", "size", "place"))) for side in "ab")
     ordered = F.expr("size_b < size_a or size_b = size_a and component_b < component_a")
     enough = F.expr("least(size_a - place_a, size_b - place_b)") >= _shared_at_least(F.col("size_a"), F.col("size_b"), percent)
