@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from struct import pack
 
@@ -22,7 +22,8 @@ RUN = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 SEPARATORS = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-KEPT_RUNS = 120_000
+KEPT_RUNS = 400_000
+KEPT_PARTS = 500_000
 
 
 def _byte_letters() -> list[str]:
@@ -34,6 +35,17 @@ def _byte_letters() -> list[str]:
 BYTE_LETTERS = _byte_letters()
 
 
+class Known(dict):
+    """Remembers what ``find`` gives for each key asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self[key] = self.find(key)
+        return ids
+
+
 class RunEncoder:
     """Encodes texts with a tokenizers file, keeping what it has met."""
 
@@ -44,35 +56,29 @@ class RunEncoder:
         self.model = self.library.model
         if not all("<" in t.content for t in self.library.get_added_tokens_decoder().values()):
             raise ValueError("special tokens must hold a '<', which plain runs don't")
-        self.runs: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.runs = Known(self._run)
+        self.parts = Known(self._part)
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            letters = part if part.isascii() else "".join([BYTE_LETTERS[b] for b in part.encode("utf-8")])
-            tokens = self.model.tokenize(letters)
-            ids = self.parts[part] = pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-        return ids
+        letters = part if part.isascii() else "".join([BYTE_LETTERS[b] for b in part.encode("utf-8")])
+        tokens = self.model.tokenize(letters)
+        return pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _run(self, run: str) -> bytes:
         if PLAIN.fullmatch(run):
-            run = run.lower()
-            return self.parts.get(run) or b"".join([self._part(x) for x in PARTS.findall(run)])
+            return b"".join([self.parts[x] for x in PARTS.findall(run.lower())])
         return np.array(self.library.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for NULL."""
-        known = self.runs
         for text in texts:
             text = text or ""
             runs = RUN.findall(text) if SEPARATORS.search(text) else text.split()
-            if len(known) > KEPT_RUNS:
-                known.clear()
+            if len(self.runs) > KEPT_RUNS:
+                self.runs.clear()
+            if len(self.parts) > KEPT_PARTS:
                 self.parts.clear()
-            for run in set(runs).difference(known):
-                known[run] = self._run(run)
-            yield b"".join([known[x] for x in runs])
+            yield b"".join(map(self.runs.__getitem__, runs))
 
 
 @lru_cache(maxsize=2)

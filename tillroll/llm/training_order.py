@@ -14,7 +14,6 @@ A record is ``length`` ids of 16 bits (little-endian) and the end mark 0x0A00.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,6 +58,11 @@ def token_sequences(docs: DataFrame, tokenizer: TokenizerFile, length: int) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, nth, waiting, inside = tokenizer.encoder(), TaskContext.get().partitionId(), 0, b"", []
         stop = np.array([END_OF_TEXT], "<u2").tobytes()
+        if encoder.library.get_vocab_size() > 1 << 16:
+            raise ValueError("the tokenizer has ids above 65,535, which records can't hold")
+
+        def packed(tokens: bytes) -> bytes:
+            return pa.compress(tokens, "zstd", asbytes=True)
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
@@ -73,12 +77,12 @@ def token_sequences(docs: DataFrame, tokenizer: TokenizerFile, length: int) -> D
                     waiting, low = waiting + taken, low + len(taken)
                     inside.append(at)
                     if len(waiting) == 2 * length:
-                        rows.append((part, nth, zlib.compress(waiting, 1), inside))
+                        rows.append((part, nth, packed(waiting), inside))
                         nth, waiting, inside = nth + 1, b"", []
             if rows:
                 yield batch(rows)
         if waiting:
-            yield batch([(part, nth, zlib.compress(waiting + stop * (length - len(waiting) // 2), 1), inside)])
+            yield batch([(part, nth, packed(waiting + stop * (length - len(waiting) // 2)), inside)])
 
     return docs.select("doc_id", "text").mapInArrow(cut, "part long, nth long, tokens binary, doc_ids array<long>")
 
@@ -96,12 +100,12 @@ def training_slot(first: dict[int, int], size: int, key: int) -> Column:
     return slot("part", "nth")
 
 
-def stored_record(tokens: str) -> Column:
+def stored_record(tokens: str, length: int) -> Column:
     """A record without its last byte, the line end that the text writer adds."""
 
     @F.arrow_udf("binary")
     def record(column: pa.Array) -> pa.Array:
-        return pa.array([zlib.decompress(x.as_py()) + b"\0" for x in column], pa.binary())
+        return pa.array([pa.decompress(x.as_buffer(), 2 * length, "zstd", asbytes=True) + b"\0" for x in column], pa.binary())
 
     return record(tokens).cast("string")
 
@@ -135,7 +139,7 @@ def write_training_order(docs: DataFrame, out_dir: str, tokenizer_path: str | No
     shards = -(-size // shard_records)
     if shards:
         dealt = placed.select("shard", "slot", "tokens").repartitionById(shards, F.col("shard").cast("int"))
-        records = dealt.select("shard", "slot", stored_record("tokens").alias("record")).sortWithinPartitions("shard", "slot")
+        records = dealt.select("shard", "slot", stored_record("tokens", length).alias("record")).sortWithinPartitions("shard", "slot")
         records.select("shard", "record").write.partitionBy("shard").option("lineSep", "\n").text(out_dir)
     return placed.select("slot", "shard", (F.col("slot") % shard_records).alias("record"), "doc_ids")
 
