@@ -138,6 +138,22 @@ def test_replies_find_what_they_quote_in_part_or_deeply(spark):
     assert [r["parent_id"] for r in found] == [None, 1, 1, 1, 1, 2, None]
 
 
+def test_common_lines_alone_link_no_reply(spark):
+    # Made-up messages.
+    rows = [
+        (1, "Thanks!"),
+        (2, "Hi all\nHow late?\nThanks!"),
+        (3, "> How late?\n> Thanks!\nAt nine."),
+        (4, "> How\n> Thanks!\nWhich one?"),
+        (5, "> Thanks!\nYou're welcome."),
+        (6, "The gate opens at nine every day.\nBring water."),
+        (7, "The gate opens at nine every day.\nBring food."),
+        (8, "> The gate opens at nine every day.\n> Bring\nGood to know."),
+    ]
+    found = quoted_conversations(spark.createDataFrame(rows, "message_id long, text string")).orderBy("message_id").collect()
+    assert [r["parent_id"] for r in found] == [None, None, 2, None, 1, None, None, 6]
+
+
 def test_quality_indicators_of_a_text_ignore_its_neighbours():
     texts = ["SAME same!", "same", "", "same same ## x", None, "THE END", "THE END"]
 

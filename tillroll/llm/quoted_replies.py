@@ -5,10 +5,11 @@ the body; each run of lines quoted at one level is a passage, however deep. Pass
 and bodies are compared as a whole, by paragraph and by line, so a reply may quote
 only parts. Their words are compared by digest (case and white space don't count),
 and a message replies to the one it quotes at the lowest level it can be linked at:
-best to one whose body and own quotation it repeats, else to the one with the longest
-part in common. The original of a part is the earliest message, by id, whose body,
-paragraph or line it is. Replies then form trees, and each message gets its tree and
-its depth there.
+best to one whose body and own quotation it repeats, else to one that holds a whole
+passage, else to the one with the most text in common over all parts. The original of
+a part is the earliest message, by id, whose body, paragraph or line it is. A short
+part that several messages hold, such as "Thanks!", links only if it is the whole
+passage. Replies then form trees, and each message gets its tree and its depth there.
 
 NULL and empty messages are kept, with NULL or empty bodies, and link with nothing.
 Rows that repeat an id share the links of all of them.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.session import materialize
 
 MARKS = "^(?:> ?+)++"
+SHORT_WORDS = 5
 
 
 def _passages(text: str) -> Column:
@@ -67,16 +69,21 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     own = F.transform(_parts(F.col("body")), lambda x: digest(x))
     whole = F.when(_words(F.col("body")) != "", F.array(digest(_words(F.col("body")), nested[0])))
     originals = given.select("id", F.explode(F.concat(own, F.coalesce(whole, F.array().cast("array<binary>")))).alias("digest"))
-    originals = originals.groupBy("digest").agg(F.min("id").alias("parent"))
+    originals = originals.groupBy("digest").agg(F.min("id").alias("parent"), (F.min("id") < F.max("id")).alias("shared"))
+
+    def part(level: Column, whole: Column, words: Column, key: Column) -> Column:
+        short = F.size(F.split(words, " ")) < SHORT_WORDS
+        return F.struct(level.alias("level"), whole.alias("whole"), short.alias("short"), F.length(words).alias("size"), key.alias("digest"))
 
     def quoted(passage: Column) -> Column:
-        return F.transform(_parts(passage["lines"]), lambda x: F.struct((-passage["level"]).alias("level"), F.length(x).alias("size"), digest(x).alias("digest")))
+        return F.transform(_parts(passage["lines"]), lambda x: part(-passage["level"], x == _words(passage["lines"]), x, digest(x)))
 
     found = F.flatten(F.transform("passages", quoted))
-    context = F.when(nested[0] != "", F.array(F.struct(F.lit(0).alias("level"), F.length(nested[0]).alias("size"), digest(nested[0], nested[1]).alias("digest"))))
+    context = F.when(nested[0] != "", F.array(part(F.lit(0), F.lit(True), nested[0], digest(nested[0], nested[1]))))
     quotes = given.where(F.col("text").rlike("(?m)^>")).select("id", F.inline(F.concat(F.coalesce(context, F.filter(found, lambda x: F.lit(False))), found)))
-    linked = quotes.join(originals, "digest").where("parent < id")
-    return linked.groupBy("id").agg(F.max_by("parent", F.struct("level", "size", "parent")).alias("parent"))
+    linked = quotes.join(originals, "digest").where("parent < id and (whole or not short or not shared)")
+    common = linked.groupBy("id", "parent", "level").agg(F.max("whole").alias("whole"), F.sum("size").alias("size"))
+    return common.groupBy("id").agg(F.max_by("parent", F.struct("level", "whole", "size", "parent")).alias("parent"))
 
 
 def reply_trees(links: DataFrame) -> DataFrame:
