@@ -18,6 +18,7 @@ from tillroll.operators import (
     cancellations,
     causes,
     cleaning,
+    demand,
     dimensions,
     history,
     marts,
@@ -339,6 +340,11 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str, horizon: int =
     return outlook.customer_lifetime_value(staged_lines(spark, tables_dir), horizon, score_date)
 
 
+def stock_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 91, start_date=None) -> DataFrame:
+    """Units of each product expected in the next quarter, beside those sold."""
+    return demand.stock_demand_forecast(staged_lines(spark, tables_dir), read_table(spark, tables_dir, "admin_codes"), horizon, start_date)
+
+
 def market_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's monthly revenue split into trend, season and rest."""
     return seasons.market_seasonality(staged_lines(spark, tables_dir))
