@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.schemas import RAW_SCHEMA, MissingColumnsError
@@ -102,3 +103,22 @@ def test_empty_input(spark):
     out = cleaning.clean_transactions(raw(spark, []))
     assert out.count() == 0
     assert cleaning.cleaning_summary(raw(spark, []), out).first().raw_input_rows == 0
+
+
+def test_unique_lines_are_not_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lines = raw(spark, [base(invoice=str(i)) for i in range(200)] + [base(invoice="7")]).repartition(cores, "invoice")
+    place = F.spark_partition_id().alias("place")
+    before = {r.invoice: r.place for r in lines.select("invoice", place).collect()}
+    after = [(r.invoice, r.place) for r in cleaning.drop_duplicate_lines(lines).select("invoice", place).collect()]
+    assert len(after) == 200 and all(before[invoice] == at for invoice, at in after if invoice != "7")
+
+
+@pytest.mark.parametrize("words", [1, cleaning.MARK_WORDS])
+def test_repeats_are_found_whatever_shares_their_mark(spark, monkeypatch, words):
+    monkeypatch.setattr(cleaning, "MARK_WORDS", words)
+    different = [base(invoice=str(i), price=None if i % 3 else 0.0, country=None if i % 2 else "UK") for i in range(300)]
+    # Zeros of either sign are equal; a NULL in another column is another line.
+    repeats = different[:100] * 2 + [base(invoice="0", price=-0.0), base(invoice=None, stock_code="0")]
+    found = cleaning.drop_duplicate_lines(raw(spark, different + repeats)).collect()
+    assert len(found) == 301 and len(set(map(tuple, found))) == 301
