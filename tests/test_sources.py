@@ -89,6 +89,7 @@ def test_staged_csv_round_trip(spark, scratch_dir):
     back = staged_csv.read_lines_csv(spark, f"{scratch_dir}/stg")
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in lines.schema]
     assert lines.exceptAll(back).count() == 0 and back.exceptAll(lines).count() == 0
+    assert all(name.endswith(".csv.gz") for name in back.inputFiles())
 
 
 def test_read_headered_export_files(spark, scratch_dir):
