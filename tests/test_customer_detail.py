@@ -145,3 +145,10 @@ def test_planted_trend_and_season_are_recovered(spark):
     fit = design @ np.linalg.lstsq(design, np.array([24.0] + [0.0] * 30), rcond=None)[0]
     assert np.allclose([r["trend"] + r["season"] for r in fr], fit)
     assert seasons.market_seasonality(lines_of(spark, rows[:23])).count() == 0
+
+
+def test_seasonality_reads_the_lines_once(spark, scratch_dir):
+    rows = [(f"{t}", "A", 1, f"{2020 + t // 12}-{t % 12 + 1:02d}-28 10:00:00", 1.0, "1", "UK") for t in range(30)]
+    lines_of(spark, rows).write.parquet(f"{scratch_dir}/lines")
+    found = seasons.market_seasonality(spark.read.parquet(f"{scratch_dir}/lines"))
+    assert found.count() == 29 and not any(f"{scratch_dir}/lines" in name for name in found.inputFiles())

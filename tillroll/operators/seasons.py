@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import money
 from tillroll.operators.scope import sales
+from tillroll.session import stored
 
 MIN_MONTHS = 24
 
@@ -19,13 +20,13 @@ def market_seasonality(lines: DataFrame) -> DataFrame:
     the calendar months' means, less their own mean, is the season. The latest month only counts if
     it is complete, months without sales count as 0, and less than two years give no rows.
     """
-    sold = sales(lines).dropna(subset=["country", "invoice_date"]).select(
-        "country", "line_revenue", F.trunc("invoice_date", "month").alias("month"), F.to_date("invoice_date").alias("day")
-    )
+    # One row per country and day, written once, as what follows reads it several times.
+    dated = sales(lines).dropna(subset=["country", "invoice_date"]).groupBy("country", F.to_date("invoice_date").alias("day"))
+    sold = stored(dated.agg(F.sum("line_revenue").alias("day_revenue"))).withColumn("month", F.trunc("day", "month"))
     span = sold.agg(F.min("month").alias("first"), F.max("day").alias("latest"))
     last = F.when(F.col("latest") == F.last_day("latest"), F.trunc("latest", "month")).otherwise(F.add_months(F.trunc("latest", "month"), -1))
     span = span.select("first", last.alias("last")).where(F.months_between("last", "first") + 1 >= MIN_MONTHS)
-    per_month = sold.groupBy("country", "month").agg(F.sum("line_revenue").alias("revenue"))
+    per_month = sold.groupBy("country", "month").agg(F.sum("day_revenue").alias("revenue"))
     inside = per_month.join(F.broadcast(span), F.col("month").between(F.col("first"), F.col("last")))
     countries = inside.groupBy("country").agg(F.first("first").alias("first"), F.first("last").alias("last"))
     grid = countries.select("country", "first", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
