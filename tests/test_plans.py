@@ -5,8 +5,11 @@ import re
 
 import pytest
 
+from tests.ledger import ledger
 from tillroll import jobs
 from tillroll.functions.ranking import ROWS_PER_BUCKET_CONF
+from tillroll.operators import causes, cleaning
+from tillroll.plans import restatement
 
 
 def plan(df):
@@ -67,3 +70,19 @@ def test_monthly_trend_window_shuffles_monthly_rows(spark, data_dir):
     ]
     found = [next(i for i, line in enumerate(lines) if re.search(step, line)) for step in steps]
     assert found == sorted(found)
+
+
+def test_overlapping_extracts_are_compared_in_one_shuffle(spark, capsys):
+    lines = cleaning.clean_lines_row_by_row(ledger(spark))
+    restatement.split_overlaps(lines).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_combinations_of_an_invoice_are_told_apart_without_a_shuffle(spark, monkeypatch):
+    counted = []
+    combine = causes._combinations
+    monkeypatch.setattr(causes, "_combinations", lambda rows, sizes: counted.append(combine(rows, sizes)) or counted[-1])
+    causes.cancellation_causes(cleaning.clean_lines_row_by_row(ledger(spark)), min_invoices=1)
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", counted[-1]._jdf.queryExecution().executedPlan().toString())
+    by_invoice = [key for key in keys if "invoice_no" in key]
+    assert len(by_invoice) == 1 and "," not in by_invoice[0]
