@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import token_ids
 from tillroll.llm.language import document_languages
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import document_quality, text_indicators
@@ -31,6 +32,18 @@ def test_ids_are_those_of_the_library(tokenizer_path):
         assert np.frombuffer(ids, "<u4").tolist() == (encoder.library.encode(text, add_special_tokens=False).ids if text else [])
 
 
+def test_full_caches_keep_early_words_and_the_same_ids(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(token_ids, "KEPT_RUNS", 20)
+    monkeypatch.setattr(token_ids, "KEPT_PARTS", 20)
+    encoder = TokenizerFile(tokenizer_path).encoder()
+    encoder.runs.clear()
+    encoder.parts.clear()
+    texts = ["the of", *(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200))]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+    assert {"the", "of"} <= encoder.runs.keys() and len(encoder.runs) <= 22
+
+
 def test_packed_pieces_hold_every_id_once(spark, tokenizer_path):
     docs = spark.createDataFrame(list(enumerate(ODD * 3)), "doc_id long, text string")
     rows = pack_documents(docs, tokenizer_path, capacity=256).toPandas().sort_values(["sequence_id", "offset"])

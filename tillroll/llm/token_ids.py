@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -22,8 +23,8 @@ RUN = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 SEPARATORS = re.compile("[\x1c-\x1f]")
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
-KEPT_RUNS = 400_000
-KEPT_PARTS = 500_000
+KEPT_RUNS = 100_000
+KEPT_PARTS = 100_000
 
 
 def _byte_letters() -> list[str]:
@@ -45,6 +46,12 @@ class Known(dict):
         ids = self[key] = self.find(key)
         return ids
 
+    def shrink(self, limit: int) -> None:
+        """Beyond ``limit`` keys, forget the later half: frequent keys are met early."""
+        if len(self) > limit:
+            for key in list(islice(reversed(self), limit // 2)):
+                del self[key]
+
 
 class RunEncoder:
     """Encodes texts with a tokenizers file, keeping what it has met."""
@@ -74,10 +81,8 @@ class RunEncoder:
         for text in texts:
             text = text or ""
             runs = RUN.findall(text) if SEPARATORS.search(text) else text.split()
-            if len(self.runs) > KEPT_RUNS:
-                self.runs.clear()
-            if len(self.parts) > KEPT_PARTS:
-                self.parts.clear()
+            self.runs.shrink(KEPT_RUNS)
+            self.parts.shrink(KEPT_PARTS)
             yield b"".join(map(self.runs.__getitem__, runs))
 
 
