@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.llm import repeated_text
 from tillroll.llm.components import connected_components
 from tillroll.llm.decontamination import cut_spans, find_contamination
 from tillroll.llm.near_duplicates import near_duplicate_groups
@@ -96,6 +97,28 @@ def test_repeated_strings_match_a_count_of_all_strings(docs, texts, width):
         assert rows[10 * i]["left"] == kept.decode("utf-8", "ignore")
 
 
+@pytest.mark.parametrize("block_bytes, cut", [(3000, True), (1 << 17, False)])
+def test_a_passage_in_many_texts_is_compared_across_blocks(spark, monkeypatch, block_bytes, cut):
+    # Made up for the test: one passage of 150 bytes, and 60 ends that two texts each have.
+    passage = (prose(50, 40) + " " * 150)[:150]
+    data = [f"{prose(100 + i, 12)} {passage}{prose(300 + i % 60, 12)} {i}".encode() for i in range(120)]
+    seen = Counter(x[i : i + 200] for x in data for i in range(len(x) - 199))
+    listed, compare = [], repeated_text.compare_blocks
+
+    def compared(spans, width):
+        blocks = compare(spans.coalesce(1).sortWithinPartitions("anchor", "span"), width, block_bytes).localCheckpoint()
+        listed.append(blocks.where("part is not null").count())
+        return blocks
+
+    monkeypatch.setattr(repeated_text, "compare_blocks", compared)
+    docs = spark.createDataFrame([(i, x.decode()) for i, x in enumerate(data)], "doc_id long, text string")
+    found = {r["doc_id"]: r["ranges"] or [] for r in repeated_ranges(docs).collect()}
+    assert (listed[0] > 0) == cut
+    for i, x in enumerate(data):
+        gone = {k for at in range(len(x) - 199) if seen[x[at : at + 200]] > 1 for k in range(at, at + 200)}
+        assert gone and {k for r in found[i] for k in range(r["low"], r["high"])} == gone
+
+
 def test_benchmark_words_match_a_search_for_every_window(spark, docs, texts):
     items = [(1, " ".join(texts[5].split()[45:70]).upper()), (2, "word"), (3, None), (4, "!?"), (None, "river1"), (None, " ".join(texts[6].split()[5:20])), (5, prose(99, 12)), (2, "word")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -9,8 +9,8 @@ hold the same bytes can share a string:
 2. Spans that share an anchor but differ, at the ends of copied passages, meet in
    blocks, one of each kind. In the suffix array of a block, whose letters are the
    8-byte words counted from the anchors, equal strings lie side by side.
-3. What a block found new for an anchor that other blocks hold too is compared
-   across blocks by hash, so an anchor with any number of spans needs no task of its own.
+3. An anchor whose spans fill more than a block has its strings compared across blocks by
+   hash, in many groups, so an anchor with any number of spans needs no task of its own.
 
 Texts are UTF-8 bytes, NULL is the empty text, and copies of a whole text are told
 by its digest. Rows that repeat a key, or have none, with other text are texts of
@@ -34,6 +34,8 @@ from tillroll.session import scratch_path
 WIDTH = 200
 ANCHOR_BYTES = 32
 BLOCK_BYTES = 1 << 20
+# Strings that blocks have to tell each other are dealt to so many groups; a power of two.
+STRING_PARTS = 256
 
 
 def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
@@ -141,41 +143,78 @@ def repeated_strings(texts: list[bytes], counts: np.ndarray, distances: np.ndarr
 
 
 def compare_blocks(spans: DataFrame, width: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """For spans sorted by anchor: runs of repeated strings, and where another block has the anchor too, each string once by hash."""
+    """For spans sorted by anchor: runs of repeated strings in each block.
+
+    An anchor is cut between blocks only if its spans alone fill one. Each block then lists its
+    strings once by hash: rows without a span, with the strings dealt to ``part`` by their hash.
+    """
+    runs_kind = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+    fields = ["in_span", "low", "string"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
         size, earlier = 0, None
 
-        def settle(last: bool) -> pa.RecordBatch:
-            anchors, kinds, texts, counts, distances = zip(*waiting)
+        def settle(rows: list[tuple], cut: bool) -> Iterator[pa.RecordBatch]:
+            anchors, kinds, texts, counts, distances = zip(*rows)
             data, places, found = repeated_strings(list(texts), np.array(counts), np.array(distances), width)
-            hashes = SpanHasher(data)(places, places + width).view(np.int64)
-            told = ~found
-            told[np.unique(hashes, return_index=True)[1]] = True
-            ends = np.cumsum(counts).tolist()
-            runs, others = [], []
-            for anchor, low, high in zip(anchors, [0, *ends], ends):
+            ends = np.cumsum(counts)
+            runs = []
+            for low, high in zip([0, *ends.tolist()], ends.tolist()):
                 edge = np.diff(np.concatenate([[0], found[low:high], [0]]).astype(np.int8))
                 runs.append([{"low": a, "high": b} for a, b in zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist())])
-                at = np.flatnonzero(told[low:high]) if anchor == earlier or (anchor == anchors[-1] and not last) else ()
-                others.append([{"low": a, "string": b} for a, b in zip(at.tolist(), hashes[low:high][at].tolist())] if len(at) else None)
-            run = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
-            other = pa.list_(pa.struct([("low", pa.int64()), ("string", pa.int64())]))
-            columns = [pa.array(anchors, pa.int64()), pa.array(kinds, pa.int64()), pa.array(runs, run), pa.array(others, other)]
-            return pa.RecordBatch.from_arrays(columns, ["anchor", "span", "runs", "others"])
+            n = len(rows)
+            columns = [pa.array(anchors, pa.int64()), pa.array(kinds, pa.int64()), pa.array(runs, runs_kind), pa.nulls(n, pa.int64())]
+            names = ["anchor", "span", "runs", "part", "others"]
+            yield pa.RecordBatch.from_arrays([*columns, pa.nulls(n, others_kind)], names)
+
+            for anchor in {earlier, anchors[-1] if cut else None} & set(anchors):
+                first = anchors.index(anchor)
+                begin = int(ends[first] - counts[first])
+                own = places[begin : int(ends[first + anchors.count(anchor) - 1])]
+                strings, at = np.unique(SpanHasher(data)(own, own + width).view(np.int64), return_index=True)
+                row = np.searchsorted(ends, at + begin, "right")
+                part = strings & (STRING_PARTS - 1)
+                order = np.argsort(part, kind="stable")
+                low = at + begin - (ends - np.array(counts))[row]
+                listed = pa.StructArray.from_arrays([pa.array(x[order]) for x in (np.array(kinds)[row], low, strings)], fields)
+                parts, starts = np.unique(part[order], return_index=True)
+                others = pa.ListArray.from_arrays(pa.array([*starts.tolist(), len(order)], pa.int32()), listed)
+                n = len(parts)
+                columns = [pa.array([anchor] * n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, runs_kind), pa.array(parts)]
+                yield pa.RecordBatch.from_arrays([*columns, others.cast(others_kind)], names)
 
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 waiting.append(row)
                 size += len(row[2])
                 if size >= block_bytes:
-                    yield settle(False)
-                    earlier, waiting, size = row[0], [], 0
+                    whole = next((i for i, x in enumerate(waiting) if x[0] == row[0]))
+                    yield from settle(waiting[: whole or None], not whole)
+                    earlier = None if whole else row[0]
+                    waiting = waiting[whole:] if whole else []
+                    size = sum(len(x[2]) for x in waiting)
         if waiting:
-            yield settle(True)
+            yield from settle(waiting, False)
+
+    others_kind = pa.list_(pa.struct([(x, pa.int64()) for x in fields]))
+    kinds = "runs array<struct<low: long, high: long>>, part long, others array<struct<in_span: long, low: long, string: long>>"
+    return spans.mapInArrow(compare, f"anchor long, span long, {kinds}")
+
+
+def strings_across_blocks(blocks: DataFrame) -> DataFrame:
+    """(anchor, span, low, high): strings that several blocks list for an anchor."""
+
+    def find(rows: pa.Table) -> pa.Table:
+        listed = pa.concat_arrays([x.flatten() for x in rows["others"].chunks])
+        span, low, string = (listed.field(i).to_numpy() for i in range(3))
+        _, kind, times = np.unique(string, return_inverse=True, return_counts=True)
+        at = np.flatnonzero(times[kind] > 1)
+        anchor = np.full(len(at), rows["anchor"][0].as_py(), np.int64)
+        return pa.table({"anchor": anchor, "span": span[at], "low": low[at], "high": low[at] + 1})
 
-    return spans.mapInArrow(compare, "anchor long, span long, runs array<struct<low: long, high: long>>, others array<struct<low: long, string: long>>")
+    listed = blocks.where("part is not null").select("anchor", "part", "others")
+    return listed.groupBy("anchor", "part").applyInArrow(find, "anchor long, span long, low long, high long")
 
 
 def _with_found(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
@@ -224,10 +263,7 @@ def repeated_ranges(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     compare_blocks(cut.repartition("anchor").sortWithinPartitions("anchor", "span"), width).write.parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
 
-    others = blocks.where("others is not null").select("anchor", "span", F.inline("others"))
-    repeated = others.groupBy("string").agg(F.count("*").alias("times")).where("times > 1").select("string")
-    across = others.join(repeated, "string").select("anchor", "span", "low", (F.col("low") + 1).alias("high"))
-    runs = blocks.select("anchor", "span", F.inline("runs")).union(across)
+    runs = blocks.where("part is null").select("anchor", "span", F.inline("runs")).union(strings_across_blocks(blocks))
 
     ends = F.col("first") + F.col("high") + width - 1
     parts = spans.where("not whole").join(runs, ["anchor", "span"]).select("node", "part", (F.col("first") + F.col("low")).alias("low"), ends.alias("high"))
